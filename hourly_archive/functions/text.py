@@ -46,8 +46,7 @@ def day_lines(block: Column, header_lines: int = HEADER_LINES) -> Column:
     """Array of day lines: split at ``\\n`` (dropping a ``\\r`` before it),
     skip the header lines, drop lines that are empty or only spaces."""
     lines = F.split(block, "\r?\n")
-    body = F.slice(lines, header_lines + 1, F.greatest(F.size(lines) - header_lines, F.lit(0)))
-    return F.filter(body, lambda line: F.trim(line) != F.lit(""))
+    return F.filter(lines, lambda line, i: (i >= header_lines) & (F.trim(line) != F.lit("")))
 
 
 def fixed_width_cells(line: Column) -> Column:

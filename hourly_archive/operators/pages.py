@@ -62,6 +62,31 @@ def parse_landings(month_pages: DataFrame, header_lines: int = HEADER_LINES) ->
     )
 
 
+def where_set(col: Column) -> Column:
+    """Generator yielding ``col`` once when it is set and nothing otherwise.
+
+    Selecting parsed rows this way instead of with a filter matters: Catalyst
+    pushes a filter below the projections that parse the page and inlines the
+    parse into the filter condition, so every page would be parsed again just
+    to be tested.  A generator is a barrier the test cannot be pushed through.
+    """
+    return F.explode(F.when(col.isNotNull(), F.array(col)))
+
+
+def usable_compact(landings: DataFrame) -> DataFrame:
+    """Compact rows of the usable landings of ``parse_landings`` (copies kept):
+    page_id, series_id, tier, month, fetched_at, values."""
+    return landings.select(
+        "page_id", "series_id", "tier", "month", "fetched_at", where_set(F.col("values")).alias("values")
+    )
+
+
+def rejected(landings: DataFrame) -> DataFrame:
+    """Unusable landings of ``parse_landings`` (copies kept): page_id,
+    series_id, fetched_at, reason."""
+    return landings.select("page_id", "series_id", "fetched_at", where_set(F.col("reason")).alias("reason"))
+
+
 def page_inventory(month_pages: DataFrame) -> DataFrame:
     """Every landed page once, with the tier and month its url names.
 
@@ -77,16 +102,13 @@ def page_inventory(month_pages: DataFrame) -> DataFrame:
 def data_blocks(month_pages: DataFrame) -> DataFrame:
     """Text of the first ``<pre class="data">`` block of each page, tags
     removed, line breaks and spaces kept.  Pages without one give no row."""
-    return (
-        month_pages.select("page_id", text.data_block(F.col("html")).alias("block"))
-        .where(F.col("block").isNotNull())
-        .distinct()
-    )
+    blocks = month_pages.select("page_id", text.data_block(F.col("html")).alias("block"))
+    return blocks.select("page_id", where_set(F.col("block")).alias("block")).distinct()
 
 
 def _distinct_lines(month_pages: DataFrame, *keep: str, header_lines: int = HEADER_LINES) -> DataFrame:
     landings = parse_landings(month_pages, header_lines)
-    return landings.where(F.col("block").isNotNull()).select("page_id", *keep, "lines").distinct()
+    return landings.select("page_id", *keep, where_set(F.col("lines")).alias("lines")).distinct()
 
 
 def day_lines(month_pages: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
@@ -212,12 +234,7 @@ def mask_sentinels(month_pages: DataFrame) -> DataFrame:
 def usable_pages(month_pages: DataFrame) -> DataFrame:
     """One compact row per usable page: page_id, series_id, tier, month,
     fetched_at, values (the month's hourly values in time order)."""
-    return (
-        parse_landings(month_pages)
-        .where(F.col("reason").isNull())
-        .select("page_id", "series_id", "tier", "month", "fetched_at", "values")
-        .distinct()
-    )
+    return usable_compact(parse_landings(month_pages)).distinct()
 
 
 def explode_values(pages: DataFrame, *keep: str) -> DataFrame:
@@ -247,12 +264,7 @@ def page_readings(month_pages: DataFrame) -> DataFrame:
 def page_rejects(month_pages: DataFrame) -> DataFrame:
     """Quarantine list: each page that cannot be parsed, with the first
     failed check.  Columns: page_id, series_id, fetched_at, reason."""
-    return (
-        parse_landings(month_pages)
-        .where(F.col("reason").isNotNull())
-        .select("page_id", "series_id", "fetched_at", "reason")
-        .distinct()
-    )
+    return rejected(parse_landings(month_pages)).distinct()
 
 
 def duplicate_deliveries(month_pages: DataFrame) -> DataFrame:

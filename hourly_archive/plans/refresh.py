@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourly_archive.operators.merge import merge_candidates, page_candidates
-from hourly_archive.operators.pages import explode_values, parse_landings
+from hourly_archive.operators.pages import explode_values, parse_landings, rejected, usable_compact
 from hourly_archive.operators.requests import validate_requests
 from hourly_archive.operators.stored import slice_range, stored_candidates
 from hourly_archive.operators.tiers import catalog_as_text, tier_intervals
@@ -54,11 +54,7 @@ def import_stored_hours(stored_hours: DataFrame, archive_path: str) -> None:
 
 def quarantine_pages(landings: DataFrame, path: str) -> None:
     """Writes the pages that cannot be parsed, with the reason, once each."""
-    rejects = (
-        landings.where(F.col("reason").isNotNull())
-        .select("page_id", "series_id", "fetched_at", "reason")
-        .distinct()
-    )
+    rejects = rejected(landings).distinct()
     rejects.write.mode("overwrite").parquet(path)
 
 
@@ -105,9 +101,8 @@ def refresh_and_read(
     landings = parse_landings(month_pages)
     quarantine_pages(landings, paths.quarantine)
     pages = (
-        landings.where(F.col("reason").isNull())
+        usable_compact(landings)
         .where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
-        .select("page_id", "series_id", "tier", "month", "fetched_at", "values")
         .distinct()
         .join(work, ["series_id", "month", "tier"], "left_semi")
     )
@@ -124,10 +119,6 @@ def rebuild_archive(
     value, tier."""
     landings = parse_landings(month_pages)
     quarantine_pages(landings, quarantine_path)
-    pages = (
-        landings.where(F.col("reason").isNull())
-        .select("page_id", "series_id", "tier", "month", "fetched_at", "values")
-        .distinct()
-    )
+    pages = usable_compact(landings).distinct()
     write_archive(merge_candidates(page_candidates(explode_values(pages))), archive_path)
     return read_archive(spark, archive_path).select("series_id", "ts", "value", "tier")
