@@ -52,10 +52,7 @@ def day_lines(block: Column, header_lines: int = HEADER_LINES) -> Column:
 def fixed_width_cells(line: Column) -> Column:
     """Array of 24 fixed-width cells; hour h starts at 1-based column
     4 + 4*h + h div 8.  Touching values such as `` -95-102`` split correctly."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
-        lambda h: line.substr(F.lit(4) + h * CELL_WIDTH + F.floor(h / 8).cast("int"), F.lit(CELL_WIDTH)),
-    )
+    return F.array(*[line.substr(4 + CELL_WIDTH * h + h // 8, CELL_WIDTH) for h in range(HOURS_PER_DAY)])
 
 
 def whitespace_cells(line: Column) -> Column:
@@ -86,6 +83,48 @@ def mask_missing(value: Column, token: int = MISSING_TOKEN) -> Column:
     return F.nullif(value, F.lit(token))
 
 
-def grid_cells(lines: Column) -> Column:
-    """All cells of a page, day by day and hour by hour, trimmed of spaces."""
-    return F.flatten(F.transform(lines, lambda line: F.transform(fixed_width_cells(line), lambda c: F.trim(c))))
+def _valid_cell_pattern() -> str:
+    """Every 4-character text whose space-trimmed form is an optional minus
+    sign and one or more digits, as one alternation (16 forms: leading
+    spaces, sign, digits, trailing spaces adding up to the cell width)."""
+    forms = []
+    for sign in ("", "-"):
+        for digits in range(1, CELL_WIDTH - len(sign) + 1):
+            pad = CELL_WIDTH - len(sign) - digits
+            for lead in range(pad, -1, -1):
+                forms.append((pad - lead, " " * lead + sign + f"[0-9]{{{digits}}}" + " " * (pad - lead)))
+    # Right-aligned forms (no trailing spaces) first: they are the usual ones.
+    return "(?:" + "|".join(form for _, form in sorted(forms, key=lambda f: f[0])) + ")"
+
+
+# A full day line: 3 label columns, then three blocks of eight cells, the
+# blocks separated by one column that belongs to no cell.
+LINE_WIDTH = 3 + HOURS_PER_DAY * CELL_WIDTH + 2
+_VALID_LINE = "(?s)^.{3}" + ".".join([f"{_valid_cell_pattern()}{{8}}"] * 3)
+
+
+def line_is_valid(line: Column) -> Column:
+    """True when all 24 cells of a line are integer cells.  The line is
+    padded with spaces to full width first (a trimmed cell is unchanged by
+    that; a missing cell becomes blank, which is invalid as empty is), then
+    checked with one regular expression."""
+    return F.rpad(line, LINE_WIDTH, " ").rlike(_VALID_LINE)
+
+
+def grid_is_valid(lines: Column) -> Column:
+    """True when every cell of every line is an integer cell."""
+    return F.forall(lines, line_is_valid)
+
+
+def line_values(line: Column, token: int = MISSING_TOKEN) -> Column:
+    """The 24 integers of a valid day line, the missing token as NULL.
+
+    Written as 24 explicit expressions (no lambda), so on an exploded line
+    column it compiles into whole-stage generated code."""
+    cells = [line.substr(4 + CELL_WIDTH * h + h // 8, CELL_WIDTH) for h in range(HOURS_PER_DAY)]
+    return F.array(*[F.nullif(F.trim(c), F.lit(str(token))).cast("int") for c in cells])
+
+
+def grid_values(lines: Column, token: int = MISSING_TOKEN) -> Column:
+    """The integers of a whole valid grid, day by day and hour by hour."""
+    return F.flatten(F.transform(lines, lambda line: line_values(line, token)))

@@ -27,10 +27,15 @@ def parse_landings(month_pages: DataFrame, header_lines: int = HEADER_LINES) ->
     """One row per landing (copies kept) with everything parsing can tell.
 
     Adds: tier, month (first day), n_days, block, lines (array of day lines),
-    cells (all cells of the grid, trimmed), reason (NULL for a usable page,
-    else the first failed check) and values (the page's hourly values in time
-    order, 9999 masked; meaningful for usable pages only).
+    reason (NULL for a usable page, else the first failed check) and
+    usable_lines (the day lines of a usable page, NULL otherwise).
+
+    Inputs that arrive in fewer partitions than the cluster has cores (a
+    small table in one Parquet row group) are spread round-robin first, so
+    the parse, which is the CPU-heavy step, uses every core.  Large inputs
+    already have many splits and are parsed where they are read.
     """
+    month_pages = spread_small_input(month_pages)
     pages = month_pages.select(
         "page_id",
         "series_id",
@@ -44,24 +49,30 @@ def parse_landings(month_pages: DataFrame, header_lines: int = HEADER_LINES) ->
     pages = pages.withColumn("block", text.data_block(F.col("html")))
     pages = pages.withColumn("lines", text.day_lines(F.col("block"), header_lines))
     pages = pages.withColumn("n_days", days_in_month(F.col("month")))
-    pages = pages.withColumn("cells", text.grid_cells(F.col("lines")))
-    pages = pages.withColumn("cells_ok", F.forall(F.col("cells"), text.is_integer_cell))
     reason = (
         F.when(F.col("html").isNull(), F.lit("no_body"))
         .when(F.coalesce(F.col("status") != 200, F.lit(True)), F.lit("http_status"))
         .when(F.col("tier").isNull() | F.col("month").isNull(), F.lit("bad_url"))
         .when(F.col("block").isNull(), F.lit("no_block"))
         .when(F.size(F.col("lines")) != F.col("n_days"), F.lit("day_count"))
-        .when(~F.col("cells_ok"), F.lit("bad_cell"))
-    )
-    values = F.transform(
-        F.col("cells"), lambda c: text.mask_missing(c.cast("int"), MISSING_TOKEN)
+        .when(~text.grid_is_valid(F.col("lines")), F.lit("bad_cell"))
     )
     return pages.withColumn("reason", reason).withColumn(
-        "values", F.when(F.col("reason").isNull(), values)
+        "usable_lines", F.when(F.col("reason").isNull(), F.col("lines"))
     )
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer
+    partitions than that; leave it alone otherwise (and for streams)."""
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def where_set(col: Column) -> Column:
     """Generator yielding ``col`` once when it is set and nothing otherwise.
 
@@ -75,9 +86,9 @@ def where_set(col: Column) -> Column:
 
 def usable_compact(landings: DataFrame) -> DataFrame:
     """Compact rows of the usable landings of ``parse_landings`` (copies kept):
-    page_id, series_id, tier, month, fetched_at, values."""
+    page_id, series_id, tier, month, fetched_at, lines."""
     return landings.select(
-        "page_id", "series_id", "tier", "month", "fetched_at", where_set(F.col("values")).alias("values")
+        "page_id", "series_id", "tier", "month", "fetched_at", where_set(F.col("usable_lines")).alias("lines")
     )
 
 
@@ -233,19 +244,20 @@ def mask_sentinels(month_pages: DataFrame) -> DataFrame:
 
 def usable_pages(month_pages: DataFrame) -> DataFrame:
     """One compact row per usable page: page_id, series_id, tier, month,
-    fetched_at, values (the month's hourly values in time order)."""
+    fetched_at, lines (its day lines, one per day of the month)."""
     return usable_compact(parse_landings(month_pages)).distinct()
 
 
 def explode_values(pages: DataFrame, *keep: str) -> DataFrame:
-    """Compact page rows to one row per hour: ts = month start + position."""
-    exploded = pages.select(
-        "page_id", "series_id", "tier", "month", "fetched_at", *keep,
-        F.posexplode("values").alias("pos", "value"),
-    )
-    return exploded.withColumn(
-        "ts", add_hours(F.col("month").cast("timestamp_ntz"), F.col("pos"))
-    ).drop("pos")
+    """Compact page rows to one row per hour: ts = month start + day + hour.
+
+    Lines are exploded first and cut into 24 values with plain expressions,
+    so the whole step runs as generated code."""
+    cols = ["page_id", "series_id", "tier", "month", "fetched_at", *keep]
+    days = pages.select(*cols, F.posexplode("lines").alias("day", "line"))
+    hours = days.select(*cols, "day", F.posexplode(text.line_values(F.col("line"))).alias("hour", "value"))
+    ts = add_hours(F.col("month").cast("timestamp_ntz"), F.col("day") * HOURS_PER_DAY + F.col("hour"))
+    return hours.select(*cols, ts.alias("ts"), "value")
 
 
 def page_readings(month_pages: DataFrame) -> DataFrame:
@@ -293,6 +305,11 @@ def revision_inventory(month_pages: DataFrame) -> DataFrame:
     )
 
 
+def page_values(lines: Column) -> Column:
+    """The hourly values of a usable page's day lines as one array."""
+    return text.grid_values(lines, MISSING_TOKEN)
+
+
 def values_published(values: Column) -> Column:
-    """Number of hours with a value in a compact page row."""
+    """Number of hours with a value in a page's value array."""
     return F.size(F.filter(values, lambda v: v.isNotNull()))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hourly_archive.functions.calendar import add_hours
 from hourly_archive.model import STORM_THRESHOLD
 from hourly_archive.operators.merge import latest_readings
-from hourly_archive.operators.pages import explode_values, usable_pages, values_published
+from hourly_archive.operators.pages import explode_values, page_values, usable_pages, values_published
 from hourly_archive.operators.stored import flag_threshold
 
 
@@ -103,7 +103,9 @@ def open_month_progress(month_pages: DataFrame, as_of: _dt.datetime) -> DataFram
     greatest page_id) has been published, per series.  Counted on each
     page's own row; only one small struct per page is shuffled.
     Columns: series_id, page_id, fetched_at, n_published, last_ts."""
-    pages = realtime_pages(month_pages, [open_month(as_of)], as_of)
+    pages = realtime_pages(month_pages, [open_month(as_of)], as_of).withColumn(
+        "values", page_values(F.col("lines"))
+    )
     positions = F.transform("values", lambda v, i: F.when(v.isNotNull(), i))
     last_pos = F.array_max(F.filter(positions, lambda p: p.isNotNull()))
     summary = pages.select(

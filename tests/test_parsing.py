@@ -116,3 +116,33 @@ def test_day_label_mismatch(spark):
     lines[4] = grid_line(6, [0] * 24)
     df = pages_frame(spark, [(9, "S", page_url("F", "202401"), 200, page_html(lines), ts("2024-02-02 00:00:00"))])
     assert [(r["day"], r["label"]) for r in pages.day_label_mismatch(df).collect()] == [(5, "6")]
+
+
+def test_line_validity_matches_a_cell_by_cell_check(spark):
+    import random
+    import re
+
+    from hourly_archive.functions import text
+
+    rng = random.Random(7)
+    alphabet = " -0123456789x|\t"
+    lines = []
+    for _ in range(400):
+        cells = []
+        for _ in range(24):
+            if rng.random() < 0.85:
+                cells.append(f"{rng.choice([rng.randint(-999, 9999), 9999, -5]):>{4}}"[-4:])
+            else:
+                cells.append("".join(rng.choice(alphabet) for _ in range(4)))
+        line = f"{rng.randint(1, 31):>2} " + "".join(cells[0:8]) + " " + "".join(cells[8:16]) + " " + "".join(cells[16:24])
+        lines.append(line[: rng.choice([101, 101, 101, 99, 80, 120])])
+
+    def brute(line):
+        return all(
+            re.fullmatch(r"-?[0-9]{1,4}", line[3 + 4 * h + h // 8 : 3 + 4 * h + h // 8 + 4].strip(" ")) for h in range(24)
+        )
+
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["ok"] for r in df.select("i", text.line_is_valid(F.col("line")).alias("ok")).collect()}
+    assert got == {i: brute(line) for i, line in enumerate(lines)}
+    assert 0 < sum(got.values()) < len(lines)
