@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +20,12 @@ def parse_request_date(text: Column) -> Column:
     """
     shaped = text.rlike(DATE_TEXT_PATTERN) & ~text.startswith("0000")
     return F.when(shaped, F.try_to_date(text, "yyyy-M-d"))
+
+
+def check_date_text(text: str) -> _dt.date:
+    """The date a single ``YYYY-M-D`` string names, by the same rule as
+    ``parse_request_date``; raises ValueError otherwise (for scalar callers)."""
+    if not isinstance(text, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        raise ValueError(f"not a YYYY-MM-DD date: {text!r}")
+    year, month, day = (int(part) for part in text.split("-"))
+    return _dt.date(year, month, day)

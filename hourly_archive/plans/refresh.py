@@ -4,7 +4,8 @@
 of requests needs reloaded (missing hours, a better tier now available, the
 open month), loads only the usable pages of those months from the routed
 tier, merges them into the year partitions they touch, and reads each
-request's range back.  Side outputs (rejected requests, the rebuilt catalog,
+request's range back.  Only the pages of listed months are parsed, and
+unusable ones among them are quarantined.  Side outputs (rejected requests, the rebuilt catalog,
 quarantined pages) are written next to the archive.
 """
 
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourly_archive.functions.urls import month_from_url, tier_from_url
 from hourly_archive.operators.merge import merge_candidates, page_candidates
 from hourly_archive.operators.pages import explode_values, parse_landings, rejected, usable_compact
 from hourly_archive.operators.requests import validate_requests
@@ -24,6 +26,7 @@ from hourly_archive.operators.tiers import catalog_as_text, tier_intervals
 from hourly_archive.operators.worklist import worklist_months
 from hourly_archive.sources.archive import merge_into_archive, read_archive, write_archive
 from hourly_archive.sources.text_files import write_catalog
+from hourly_archive.sources.workspace import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,33 @@ def quarantine_pages(landings: DataFrame, path: str) -> None:
     rejects.write.mode("overwrite").parquet(path)
 
 
+def parsed_once(spark: SparkSession, month_pages: DataFrame) -> DataFrame:
+    """Parses pages once into compact rows (no html) and checkpoints them to
+    the shared checkpoint folder, so the quarantine and the merge read the
+    parse instead of parsing the pages again."""
+    checkpoint_root(spark)
+    compact = parse_landings(month_pages).select(
+        "page_id", "series_id", "tier", "month", "fetched_at", "reason", "usable_lines"
+    )
+    return compact.checkpoint(eager=True)
+
+
+def pages_for_worklist(month_pages: DataFrame, work: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Landed pages of the listed (series, month, tier), landed by ``as_of``.
+
+    The series, tier and month come from the url alone, so pages of months
+    that are not reloaded are never parsed; the work list is the small side
+    of the semi join."""
+    addressed = month_pages.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz")).withColumns(
+        {
+            "tier": tier_from_url(F.col("url")),
+            "month": month_from_url(F.col("url"), F.col("fetched_at")),
+        }
+    )
+    listed = addressed.join(work, ["series_id", "month", "tier"], "left_semi")
+    return listed.select(*month_pages.columns)
+
+
 def refresh_and_read(
     spark: SparkSession,
     stored_hours: DataFrame | None,
@@ -98,14 +128,9 @@ def refresh_and_read(
         staleness_catalog=intervals.where(F.col("tier").isin("F", "P")),
     ).select("series_id", "month", "tier")
 
-    landings = parse_landings(month_pages)
+    landings = parsed_once(spark, pages_for_worklist(month_pages, work, as_of))
     quarantine_pages(landings, paths.quarantine)
-    pages = (
-        usable_compact(landings)
-        .where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
-        .distinct()
-        .join(work, ["series_id", "month", "tier"], "left_semi")
-    )
+    pages = usable_compact(landings).distinct()
     merge_into_archive(spark, paths.archive, page_candidates(explode_values(pages)))
 
     return slice_range(read_archive(spark, paths.archive), requests)
@@ -117,7 +142,7 @@ def rebuild_archive(
     """Builds an archive from every usable landed page, with no stored data,
     and quarantines the rest.  Returns the visible archive: series_id, ts,
     value, tier."""
-    landings = parse_landings(month_pages)
+    landings = parsed_once(spark, month_pages)
     quarantine_pages(landings, quarantine_path)
     pages = usable_compact(landings).distinct()
     write_archive(merge_candidates(page_candidates(explode_values(pages))), archive_path)
