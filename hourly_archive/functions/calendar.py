@@ -19,16 +19,17 @@ def as_column(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, _dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
+        return timestamp_literal(value)
     if isinstance(value, _dt.date):
         return F.lit(value)
     return F.col(value)
 
 
 def timestamp_literal(value: str | _dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal from text ``yyyy-MM-dd HH:mm:ss`` or a datetime."""
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value)
+    """A TIMESTAMP_NTZ literal from text ``yyyy-MM-dd HH:mm:ss`` or a naive
+    datetime.  Built from text, so no session or process time zone can shift it."""
+    if isinstance(value, _dt.datetime):
+        value = value.isoformat(sep=" ")
     return F.lit(value).cast("timestamp_ntz")
 
 

@@ -35,7 +35,7 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "month_pages")
+    return pages.spread_small_input(read_table(spark, folder, "month_pages"))
 
 
 def _index_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,6 +281,11 @@ def range_chart_extent(spark: SparkSession, folder: str) -> DataFrame:
     return stored.chart_extent(range_chart_data(spark, folder))
 
 
+def storm_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive stored hours at or below the storm line, per series."""
+    return stored.storm_periods(_clean(spark, folder))
+
+
 def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Whole stored years each request's range touches, read from a
     year-partitioned archive with only those partitions scanned."""

@@ -78,9 +78,11 @@ valid AS (
     SELECT request_id, series_id, start_date, end_date FROM checked_requests WHERE error IS NULL
 ),
 spine AS (
-    SELECT request_id, series_id, CAST(start_date AS TIMESTAMP) + to_hours(CAST(h AS BIGINT)) AS ts
-    FROM valid, range(0, 24 * 40000) AS hours(h)
-    WHERE h < 24 * (end_date - start_date + 1)
+    SELECT request_id, series_id,
+           unnest(generate_series(CAST(start_date AS TIMESTAMP),
+                                  CAST(end_date AS TIMESTAMP) + INTERVAL 23 HOUR,
+                                  INTERVAL 1 HOUR)) AS ts
+    FROM valid
 ),
 months AS (
     SELECT request_id, series_id, month,

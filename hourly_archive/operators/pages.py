@@ -29,13 +29,7 @@ def parse_landings(month_pages: DataFrame, header_lines: int = HEADER_LINES) ->
     Adds: tier, month (first day), n_days, block, lines (array of day lines),
     reason (NULL for a usable page, else the first failed check) and
     usable_lines (the day lines of a usable page, NULL otherwise).
-
-    Inputs that arrive in fewer partitions than the cluster has cores (a
-    small table in one Parquet row group) are spread round-robin first, so
-    the parse, which is the CPU-heavy step, uses every core.  Large inputs
-    already have many splits and are parsed where they are read.
     """
-    month_pages = spread_small_input(month_pages)
     pages = month_pages.select(
         "page_id",
         "series_id",
@@ -63,8 +57,14 @@ def parse_landings(month_pages: DataFrame, header_lines: int = HEADER_LINES) ->
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer
-    partitions than that; leave it alone otherwise (and for streams)."""
+    """Round-robin a scanned table over the default parallelism when it has
+    fewer partitions than that; leave it alone otherwise (and for streams).
+
+    Parsing pages is the CPU-heavy step; a small page table stored as one
+    Parquet row group would otherwise be parsed by a single task.  Large
+    inputs already have many splits and are parsed where they are read.
+    Call it on a plain scan: counting the partitions of a plan with joins
+    would run them."""
     if df.isStreaming:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourly_archive.functions.calendar import add_hours
+from hourly_archive.functions.calendar import add_hours, timestamp_literal
 from hourly_archive.model import STORM_THRESHOLD
 from hourly_archive.operators.merge import latest_readings
 from hourly_archive.operators.pages import explode_values, page_values, usable_pages, values_published
@@ -36,7 +36,7 @@ def realtime_pages(
     """Compact usable RT pages of the given months, landed no later than ``as_of``."""
     pages = usable_pages(month_pages).where((F.col("tier") == "RT") & F.col("month").isin(months))
     if as_of is not None:
-        pages = pages.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        pages = pages.where(F.col("fetched_at") <= timestamp_literal(as_of))
     return pages
 
 

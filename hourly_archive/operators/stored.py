@@ -12,10 +12,10 @@ over many join keys, and a request for one day touches one bucket only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourly_archive.functions.calendar import month_start
+from hourly_archive.functions.calendar import month_start, timestamp_literal
 from hourly_archive.functions.ordering import best_tier_key
 from hourly_archive.functions.text import mask_missing
 from hourly_archive.model import MISSING_TOKEN, STORED_FETCHED_AT, STORM_THRESHOLD
@@ -35,7 +35,7 @@ def stored_candidates(stored_hours: DataFrame) -> DataFrame:
         F.col("Date").alias("ts"),
         stored_value().alias("value"),
         F.col("datatype").alias("tier"),
-        F.lit(STORED_FETCHED_AT).cast("timestamp_ntz").alias("fetched_at"),
+        timestamp_literal(STORED_FETCHED_AT).alias("fetched_at"),
     )
 
 
@@ -53,7 +53,7 @@ def clean_readings(stored_hours: DataFrame) -> DataFrame:
 
 
 def with_stored_fetched_at(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("fetched_at", F.lit(STORED_FETCHED_AT).cast("timestamp_ntz"))
+    return readings.withColumn("fetched_at", timestamp_literal(STORED_FETCHED_AT))
 
 
 def present_hours(stored_hours: DataFrame) -> DataFrame:
@@ -132,3 +132,33 @@ def range_chart_data(readings: DataFrame, requests: DataFrame, threshold: int =
 def chart_extent(chart: DataFrame) -> DataFrame:
     """Axis bounds of each request's chart: first and last hour and row count."""
     return series_extent(chart, "request_id", "series_id")
+
+
+def storm_periods(readings: DataFrame, threshold: int = STORM_THRESHOLD) -> DataFrame:
+    """Runs of consecutive hours at or below the storm line, per series.
+
+    An absent hour ends a run.  Hours of a run share ``ts - n hours``, where n
+    numbers the storm hours of the series in time order; the window behind n
+    holds one series' storm hours, which the calendar bounds (one reading
+    per hour), not the size of the input.  Columns: series_id, start_ts,
+    end_ts, n_hours, min_value, min_ts (first hour reaching the minimum).
+    """
+    storm = readings.where(F.col("value") <= F.lit(threshold)).select("series_id", "ts", "value")
+    order = Window.partitionBy("series_id").orderBy("ts")
+    runs = storm.withColumn(
+        "run", F.timestamp_add("HOUR", -F.row_number().over(order), F.col("ts"))
+    )
+    grouped = runs.groupBy("series_id", "run").agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("n_hours"),
+        F.min(F.struct("value", "ts")).alias("low"),
+    )
+    return grouped.select(
+        "series_id",
+        "start_ts",
+        "end_ts",
+        "n_hours",
+        F.col("low.value").alias("min_value"),
+        F.col("low.ts").alias("min_ts"),
+    )

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourly_archive.functions.calendar import timestamp_literal
 from hourly_archive.functions.urls import page_url
 from hourly_archive.operators.coverage import missing_months
 from hourly_archive.operators.recent import open_month
@@ -85,7 +86,7 @@ def unlanded(worklist: DataFrame, pages: DataFrame, as_of: _dt.datetime) -> Data
     """Work-list rows with no usable page of that series, month and tier
     landed by ``as_of``.  ``pages`` are compact usable pages."""
     landed = (
-        pages.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        pages.where(F.col("fetched_at") <= timestamp_literal(as_of))
         .select("series_id", "month", "tier")
         .distinct()
     )

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourly_archive.functions.calendar import timestamp_literal
 from hourly_archive.functions.urls import month_from_url, tier_from_url
 from hourly_archive.operators.merge import merge_candidates, page_candidates
 from hourly_archive.operators.pages import explode_values, parse_landings, rejected, usable_compact
@@ -78,7 +79,7 @@ def pages_for_worklist(month_pages: DataFrame, work: DataFrame, as_of: _dt.datet
     The series, tier and month come from the url alone, so pages of months
     that are not reloaded are never parsed; the work list is the small side
     of the semi join."""
-    addressed = month_pages.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz")).withColumns(
+    addressed = month_pages.where(F.col("fetched_at") <= timestamp_literal(as_of)).withColumns(
         {
             "tier": tier_from_url(F.col("url")),
             "month": month_from_url(F.col("url"), F.col("fetched_at")),

@@ -103,3 +103,35 @@ def test_merge_is_idempotent_and_order_free(spark):
     assert key(all_at_once) == key(a_then_b) == key(b_then_a)
     visible = {r["ts"]: r["value"] for r in all_at_once.where(F.col("value").isNotNull()).collect()}
     assert visible == {t + dt.timedelta(hours=1): 6}
+
+
+def test_storm_periods_against_brute_force(spark):
+    import random
+
+    from hourly_archive.operators import stored
+
+    rng = random.Random(3)
+    start = dt.datetime(2020, 1, 30, 20)
+    rows = []
+    for s in ("A", "B"):
+        for k in range(300):
+            if rng.random() < 0.05:
+                continue  # an absent hour ends a run
+            rows.append((s, start + dt.timedelta(hours=k), rng.choice([-120, -60, -50, -50, -49, 0, 10])))
+    readings = spark.createDataFrame(rows, "series_id string, ts timestamp_ntz, value int")
+    expected = set()
+    for s in ("A", "B"):
+        run = []
+        hours = {r[1]: r[2] for r in rows if r[0] == s}
+        for k in range(301):
+            t = start + dt.timedelta(hours=k)
+            if t in hours and hours[t] <= -50:
+                run.append((t, hours[t]))
+                continue
+            if run:
+                low = min(v for _, v in run)
+                expected.add((s, run[0][0], run[-1][0], len(run), low, min(t2 for t2, v in run if v == low)))
+                run = []
+    got = {tuple(r) for r in stored.storm_periods(readings).collect()}
+    assert got == expected
+    assert any(r[3] > 1 for r in expected)
