@@ -43,10 +43,6 @@ def days_in_month(month: Column) -> Column:
     return F.dayofmonth(F.last_day(month))
 
 
-def hours_in_month(month: Column) -> Column:
-    return days_in_month(month) * F.lit(24)
-
-
 def previous_month(month: Column) -> Column:
     return F.add_months(month, -1)
 
@@ -62,10 +58,6 @@ def month_from_key(text: Column) -> Column:
     return F.when(well_formed, F.to_date(F.concat(text, F.lit("-01")), "yyyy-MM-dd"))
 
 
-def start_of_day(day: Column) -> Column:
-    return day.cast("timestamp_ntz")
-
-
 def add_hours(ts: Column, hours: Column) -> Column:
     """``ts`` plus a whole number of hours; keeps TIMESTAMP_NTZ."""
     return F.timestamp_add("HOUR", hours, ts)

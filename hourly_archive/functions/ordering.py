@@ -28,11 +28,6 @@ def has_value(value: Column) -> Column:
     return value.isNotNull().cast("int")
 
 
-def value_key(value: Column) -> Column:
-    """Sort key for a nullable value: NULL lowest, then the value."""
-    return F.struct(has_value(value).alias("has_value"), F.coalesce(value, F.lit(0)).alias("v"))
-
-
 def newest_load_key(fetched_at="fetched_at", tier="tier", value="value", page_id=None) -> Column:
     """Newest load wins: latest fetched_at, higher tier, greater value (NULL
     lowest), then greater page id when given.  The payload fields follow."""

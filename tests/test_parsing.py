@@ -146,3 +146,16 @@ def test_line_validity_matches_a_cell_by_cell_check(spark):
     got = {r["i"]: r["ok"] for r in df.select("i", text.line_is_valid(F.col("line")).alias("ok")).collect()}
     assert got == {i: brute(line) for i, line in enumerate(lines)}
     assert 0 < sum(got.values()) < len(lines)
+
+
+def test_scan_pages_reads_a_landed_table(spark, scratch):
+    from hourly_archive.sources.pages import scan_pages
+
+    html = month_page_html(2024, 2, lambda d, h: 0)
+    pages_frame(
+        spark,
+        [(1, "S", page_url("RT", "202402"), 200, html, ts("2024-03-01 00:00:00")),
+         (1, "S", page_url("RT", "202402"), 200, html, ts("2024-03-01 00:00:00"))],
+    ).write.parquet(f"{scratch}/landed")
+    rows = scan_pages(spark, f"{scratch}/landed").select("page_id", "tier", "month").collect()
+    assert [tuple(r) for r in rows] == [(1, "RT", dt.date(2024, 2, 1))] * 2
