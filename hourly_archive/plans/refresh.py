@@ -132,7 +132,8 @@ def refresh_and_read(
     landings = parsed_once(spark, pages_for_worklist(month_pages, work, as_of))
     quarantine_pages(landings, paths.quarantine)
     pages = usable_compact(landings).distinct()
-    merge_into_archive(spark, paths.archive, page_candidates(explode_values(pages)))
+    # The parse is checkpointed and does not read the archive: no second checkpoint.
+    merge_into_archive(spark, paths.archive, page_candidates(explode_values(pages)), checkpoint=False)
 
     return slice_range(read_archive(spark, paths.archive), requests)
 
