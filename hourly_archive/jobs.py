@@ -286,6 +286,11 @@ def storm_periods(spark: SparkSession, folder: str) -> DataFrame:
     return stored.storm_periods(_clean(spark, folder))
 
 
+def monthly_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hours per tier and missing hours, per series and month."""
+    return stored.monthly_tier_mix(_clean(spark, folder))
+
+
 def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Whole stored years each request's range touches, read from a
     year-partitioned archive with only those partitions scanned."""

@@ -162,3 +162,18 @@ def storm_periods(readings: DataFrame, threshold: int = STORM_THRESHOLD) -> Data
         F.col("low.value").alias("min_value"),
         F.col("low.ts").alias("min_ts"),
     )
+
+
+def monthly_tier_mix(readings: DataFrame) -> DataFrame:
+    """Per series and month with stored readings: hours held in each tier and
+    hours without a reading, to follow how far final and provisional data
+    have replaced real-time data.  Columns: series_id, month, n_f, n_p, n_rt,
+    n_missing."""
+    by_month = readings.groupBy("series_id", month_start(F.col("ts")).alias("month")).agg(
+        *[F.count(F.when(F.col("tier") == tier, F.lit(1))).alias(f"n_{tier.lower()}") for tier in ("F", "P", "RT")],
+        F.count(F.lit(1)).alias("n_stored"),
+    )
+    hours = F.dayofmonth(F.last_day("month")) * 24
+    return by_month.select(
+        "series_id", "month", "n_f", "n_p", "n_rt", (hours - F.col("n_stored")).cast("bigint").alias("n_missing")
+    )
