@@ -5,20 +5,64 @@ document, vector or query, with digests in place of texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourly_archive.llm.mixture import mixed
+from hourly_archive.llm.passage_dedup import remove_passages
+from hourly_archive.llm.personal_data import ALONE, find_personal_data
+from hourly_archive.llm.repetition_rules import repetition
+from hourly_archive.llm.simhash_dedup import near_duplicates
 from hourly_archive.llm.suffix_dedup import remove_repeats
 from hourly_archive.sources.tables import read_table
 
 
+def total_length(spans: str) -> Column:
+    """Summed lengths of an array of start and end."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document that repeat 50 bytes of an earlier one."""
     out = remove_repeats(read_table(spark, folder, "documents"), length=50)
     return out.select(
         "doc_id",
         "n_bytes",
-        F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
+        total_length("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat 13 words of an earlier one."""
+    out = remove_passages(read_table(spark, folder, "documents"), words=13)
+    return out.select("doc_id", "n_words", total_length("removed").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of each document."""
+    out = near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
+    return out.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the kinds that
+    stand alone, and all spans."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    alone = F.filter("spans", lambda s: s["kind"].isin(*ALONE))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ALONE]
+    return found.select("doc_id", *counts, F.sha2(listed(alone), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repetition_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, symbols and repetition of each document, and whether it stays."""
+    return repetition(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix by source weights takes from each document."""
+    out = mixed(read_table(spark, folder, "documents"), weights=(5, 2, 1), max_epochs=3)
+    return out.select("doc_id", "size", "source_size", "target", "taken", "source")

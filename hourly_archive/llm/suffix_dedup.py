@@ -22,36 +22,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hourly_archive.llm.exchange import answered, bucket_count, documents_of, in_order, packed, runs
-from hourly_archive.llm.text_arrays import Texts, first_of_run
+from hourly_archive.llm.text_arrays import Texts, first_of_run, least_of_windows
 
 TRIGGER_BYTES = 20
 REPEATED, OPEN = 1, 2  # the dictionary's answers
 
 
-def sliding(choose: Callable, a: np.ndarray, width: int) -> np.ndarray:
-    """`choose` (np.minimum or np.maximum) over each run of `width` values."""
-    span = 1
-    while 2 * span <= width:
-        a, span = choose(a[:-span], a[span:]), 2 * span
-    return choose(a[: len(a) - (width - span)], a[width - span :]) if width > span else a
-
-
 def triggers(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Where triggers start, and their hashes.  A trigger is a string of
     TRIGGER_BYTES whose hash is the least in some string of `length` bytes that
     lies inside one document."""
-    n, width = len(texts.bytes), length - TRIGGER_BYTES + 1
+    n = len(texts.bytes)
     if n < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     hashes = texts.hashes(slice(0, n - TRIGGER_BYTES + 1), slice(TRIGGER_BYTES, n + 1))
-    rank = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    least = sliding(np.minimum, rank, width)
-    across = texts.end[:, None] - np.arange(length)  # strings that start here leave their document
-    across = across[(across >= 0) & (across < len(least))]
-    least[across] = 0
-    around = np.zeros(len(least) + 2 * (width - 1), np.uint32)
-    around[width - 1 : width - 1 + len(least)] = least
-    at = np.flatnonzero(sliding(np.maximum, around, width) >= rank)
+    inside = np.ones(n - length + 1, bool)
+    across = texts.end[:, None] - np.arange(length)
+    inside[across[(across >= 0) & (across < len(inside))]] = False
+    at = least_of_windows(hashes, inside)
     return at, hashes[at]
 
 

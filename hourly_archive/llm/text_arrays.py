@@ -3,6 +3,8 @@ begins and ends in it, its words, and hashes of any of its substrings."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -72,3 +74,39 @@ def first_of_run(*columns: np.ndarray) -> np.ndarray:
     for column in columns:
         out[1:] |= column[1:] != column[:-1]
     return out
+
+
+def sliding(choose: Callable, a: np.ndarray, width: int) -> np.ndarray:
+    """`choose` (np.minimum or np.maximum) over each run of `width` values."""
+    span = 1
+    while 2 * span <= width:
+        a, span = choose(a[:-span], a[span:]), 2 * span
+    return choose(a[: len(a) - (width - span)], a[width - span :]) if width > span else a
+
+
+def ranks(hashes: np.ndarray) -> np.ndarray:
+    """What `least_of_windows` compares."""
+    return (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
+def least_of_windows(hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Positions whose hash is the least in some window.  Windows start at each
+    position of `inside` that is true, and have len(hashes) - len(inside) + 1
+    hashes.  Equal windows choose equal positions, wherever they lie."""
+    width = len(hashes) - len(inside) + 1
+    rank = ranks(hashes)
+    around = np.zeros(len(inside) + 2 * (width - 1), np.uint32)
+    around[width - 1 : width - 1 + len(inside)] = np.where(inside, sliding(np.minimum, rank, width), 0)
+    return np.flatnonzero(sliding(np.maximum, around, width) >= rank)
+
+
+def groups_of(texts: list[bytes], size: int = 4 << 20) -> list[slice]:
+    """Slices of neighbouring texts with about `size` bytes each, one text at least."""
+    ends = np.cumsum([len(t) for t in texts])
+    out, start = [], 0
+    while start < len(texts):
+        done = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        out.append(slice(start, stop))
+        start = stop
+    return out
