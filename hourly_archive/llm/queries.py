@@ -5,15 +5,19 @@ document, vector or query, with digests in place of texts."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourly_archive.llm.byte_pairs import decode, encode, load_ranks
 from hourly_archive.llm.mixture import mixed
 from hourly_archive.llm.passage_dedup import remove_passages
 from hourly_archive.llm.personal_data import ALONE, find_personal_data
 from hourly_archive.llm.repetition_rules import repetition
 from hourly_archive.llm.simhash_dedup import near_duplicates
 from hourly_archive.llm.suffix_dedup import remove_repeats
+from hourly_archive.llm.token_records import read_records, with_starts, write_records
 from hourly_archive.sources.tables import read_table
 
 
@@ -66,3 +70,30 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix by source weights takes from each document."""
     out = mixed(read_table(spark, folder, "documents"), weights=(5, 2, 1), max_epochs=3)
     return out.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids start in the written corpus, and a checksum of
+    them as read back."""
+    index = write_records(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return read_records(with_starts(index)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text they decode to."""
+    return round_trip(read_table(spark, folder, "documents"))
+
+
+def round_trip(docs: DataFrame) -> DataFrame:
+    ranks = load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return decode(encode(docs, ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.types import BinaryType, StructType
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -67,6 +68,11 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def with_binary(schema: StructType, name: str) -> StructType:
+    """A schema with one more column, of bytes."""
+    return StructType([*schema]).add(name, BinaryType())
+
+
 def first_of_run(*columns: np.ndarray) -> np.ndarray:
     """In sorted columns, marks each row that differs from the row before it."""
     out = np.zeros(len(columns[0]), bool)
