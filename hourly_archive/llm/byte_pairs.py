@@ -1,23 +1,21 @@
 """Byte-level byte-pair encoding, and decoding.
 
-Each distinct word is encoded once in a partition.  Spark's higher-order functions
-fold the merges over the word's bytes: every step joins the neighbours whose
-joined bytes have the lowest rank, until no joined pair has one.  The ranks are a
-literal of the plan, so no table is looked up.  Bytes are written in hexadecimal,
-since keys of a literal map have to be text.
+A word's merges depend on its bytes alone, so each distinct word is encoded once
+and a text's ids are those of its words in turn.  Encoding folds the ranked merges
+over the word's bytes: the neighbours whose joined bytes have the lowest rank are
+joined, until no neighbours have one.  Decoding joins the bytes of the ids.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-import zlib
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourly_archive.llm.text_arrays import groups_of, with_binary
@@ -25,8 +23,7 @@ from hourly_archive.llm.text_pieces import pieces
 
 #: Splits a text into the words that merges stay inside.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 500_000
-SLOTS = 1 << 16
+KNOWN_PIECES = 500_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -35,94 +32,53 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def rank_literal(ranks: dict[bytes, int]) -> Column:
-    """The ranks as an array of small maps.  Spark searches a map from its start, so
-    one map of all ranks would be slow."""
-    slots: list[dict[str, int]] = [{} for _ in range(SLOTS)]
-    for token, rank in ranks.items():
-        key = token.hex().upper()
-        slots[zlib.crc32(key.encode()) % SLOTS][key] = rank
-    return F.from_json(F.lit(json.dumps(slots)), "array<map<string, int>>")
-
-
-def let(value: Column, use) -> Column:
-    """use(value), with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def encoded(word: Column, ranks: Column) -> Column:
-    """The ids of one word, given as hexadecimal bytes."""
-    rank = lambda token: F.get(ranks, (F.crc32(token.cast("binary")) % SLOTS).cast("int"))[token]
-    length = F.length(word) / 2
-    single = F.transform(F.sequence(F.lit(0), length.cast("int") - 1), lambda i: F.substring(word, 2 * i + 1, F.lit(2)))
-
-    def merged(tokens: Column, best: Column) -> Column:
-        at = best["at"]
-        return F.concat(F.slice(tokens, F.lit(1), at), F.array(F.concat(tokens[at], tokens[at + 1])), F.slice(tokens, at + 3, F.size(tokens)))
-
-    def step(state: Column, _: Column) -> Column:
-        tokens = state["tokens"]
-        pairs = F.transform(F.slice(tokens, F.lit(2), F.size(tokens)), lambda right, i: F.struct(rank(F.concat(tokens[i], right)).alias("rank"), i.alias("at")))
-        best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
-        next_state = let(best, lambda b: F.when(b.isNull(), F.struct(tokens.alias("tokens"), F.lit(True).alias("done"))).otherwise(F.struct(merged(tokens, b).alias("tokens"), F.lit(False).alias("done"))))
-        return F.when(state["done"], state).otherwise(next_state)
-
-    start = F.struct(single.alias("tokens"), (length < 2).alias("done"))
-    steps = F.sequence(F.lit(1), F.greatest(length.cast("int") - 1, F.lit(1)))
-    return F.aggregate(steps, start, step, lambda state: F.transform(state["tokens"], rank))
+def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word.  Takes n log n steps for n bytes."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    end = list(range(1, size + 1))  # of the token that starts at each byte
+    before = list(range(-1, size))  # start of the token before each one
+    pairs = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapq.heapify(pairs)
+    while pairs:
+        _, start, middle, stop = heapq.heappop(pairs)
+        if end[start] != middle or end[middle] != stop:
+            continue  # one of the two has been joined to another
+        end[start], end[middle], before[stop] = stop, 0, start
+        if start and (rank := ranks.get(word[before[start] : stop])) is not None:
+            heapq.heappush(pairs, (rank, before[start], start, stop))
+        if stop < size and (rank := ranks.get(word[start : end[stop]])) is not None:
+            heapq.heappush(pairs, (rank, start, stop, end[stop]))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : end[start]]])
+        start = end[start]
+    return ids
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and ids (array of int) of each row's whole text; a null text has none.
+    `ranks` must hold every single byte that occurs."""
+    words = regex.compile(PATTERN)
 
-    Rows travel in order within their partition: first the words not seen before are
-    listed beside the texts, then they are encoded, then the texts are put together."""
-    words_of = regex.compile(PATTERN).findall
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, known = set(), set()
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, bytes] = {}
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for part in groups_of(texts):
-                if fresh := len(known) > KNOWN_WORDS:
-                    cut, known = set(), set()
-                new_pieces = set().union(*map(pieces, texts[part])) - cut
-                new = set().union(*map(words_of, new_pieces)) - known
-                cut |= new_pieces
-                known |= new
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([fresh]), pa.array([batch.column("doc_id")[part].to_pylist()], pa.list_(pa.int64())), pa.array([texts[part]]), pa.array([[w.encode().hex().upper() for w in new]], pa.list_(pa.string()))],
-                    ["fresh", "doc_ids", "texts", "words"],
-                )
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids: dict[str, bytes] = {}
-        piece_ids: dict[str, bytes] = {}
-        for batch in batches:
-            for i in range(batch.num_rows):
-                fresh, doc_ids, texts, words, ids = (c[i] for c in batch.columns)
-                if fresh.as_py():
-                    word_ids, piece_ids = {}, {}
-                flat = ids.values
-                data = flat.flatten().to_numpy().astype("<i4").tobytes() if len(flat) else b""
-                ends = 4 * np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False)) if len(flat) else []
-                start = 0
-                for word, end in zip(words.as_py(), ends):
-                    word_ids[bytes.fromhex(word).decode()] = data[start:end]
-                    start = end
-                found = []
-                for text in texts.as_py():
-                    cut = pieces(text)
-                    for piece in set(cut).difference(piece_ids):
-                        piece_ids[piece] = b"".join(word_ids[w] for w in words_of(piece))
-                    found.append(b"".join(map(piece_ids.__getitem__, cut)))
+                if len(known) > KNOWN_PIECES:
+                    known.clear()
+                cut = [pieces(t) for t in texts[part]]
+                for piece in set().union(*cut).difference(known):
+                    ids = [i for word in words.findall(piece) for i in merged(word.encode(), ranks)]
+                    known[piece] = np.array(ids, "<i4").tobytes()
+                found = [b"".join(map(known.__getitem__, c)) for c in cut]
                 offsets = np.cumsum([0, *(len(f) // 4 for f in found)])
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([doc_ids.values, lists], ["doc_id", "ids"])
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], ids], ["doc_id", "ids"])
 
-    listing = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(listed, "fresh boolean, doc_ids array<long>, texts array<string>, words array<string>")
-    table = rank_literal(ranks)
-    return listing.withColumn("ids", F.transform("words", lambda w: encoded(w, table))).mapInArrow(joined, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids array<int>")
 
 
 def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -133,7 +89,8 @@ def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids or [])) for ids in batch.column("ids").to_pylist()]
+            ids = batch.column("ids")
+            texts = [b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in ids]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
     return rows.mapInArrow(joined, with_binary(rows.schema, "decoded"))

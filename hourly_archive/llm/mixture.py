@@ -84,15 +84,8 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...], max_epochs: float,
     return stored(sources.join(last, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "rest", "weight"), "plan")
 
 
-def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 42) -> DataFrame:
-    """Adds to each document size (words), source_size, target (of its source), whole
-    (times it comes in full), part (words of one more, shorter copy) and taken (words
-    in all).
-
-    Needs doc_id, source and text.  Documents without a source form one source.
-    Documents without words, null texts included, come as often as their source does
-    in full, and add nothing.  Rows that are equal in source and doc_id share a place;
-    if the rest ends there, each may give as many words as are left."""
+def counted(docs: DataFrame, weights: tuple[float, ...], max_epochs: float, seed: int) -> DataFrame:
+    """Adds what `mixed` describes to doc_id, source, text and any column `others`."""
     plan = mixing_plan(docs, weights, max_epochs, seed).withColumnRenamed("source", "plan_source")
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
@@ -108,13 +101,26 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: f
     )
 
 
-def repeated(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: the rows of `docs`, each as often as `mixed` says.  The shorter
-    copy of a document is its first words, joined by one space."""
-    mix = mixed(docs.withColumn("all_columns", F.struct("*")), **settings)
-    shorter = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("part").cast("int")), " ")
-    whole = F.col("whole") + (F.col("part") == F.col("size")).cast("long") * (F.col("part") > 0).cast("long")
-    texts = F.array_repeat("text", whole.cast("int"))
-    texts = F.when(F.col("part").between(1, F.col("size") - 1), F.concat(texts, F.array(shorter))).otherwise(texts)
-    copies = mix.select("all_columns", F.explode(texts).alias("copy"))
-    return copies.select(*(F.col("copy").alias(c) if c == "text" else F.col(f"all_columns.`{c}`") for c in docs.columns))
+def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 42) -> DataFrame:
+    """doc_id and source of each document with size (words), source_size, target (of its
+    source), whole (times it comes in full), part (words of one more copy) and taken
+    (words in all).
+
+    Takes doc_id, source and text.  Documents without a source form one source.
+    Documents without words, null texts included, come as often as their source does
+    in full, and add nothing.  Rows that are equal in doc_id share a place in their
+    source's order; if it ends there, each may give as many words as are left."""
+    return counted(docs.select("doc_id", "source", "text"), weights, max_epochs, seed).drop("text")
+
+
+def repeated(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 42) -> DataFrame:
+    """The mix itself: the rows of `docs`, each as often as `mixed` says.  A copy that is
+    shorter than its document has its first words, joined by one space."""
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    mix = counted(docs.select("doc_id", "source", "text", others), weights, max_epochs, seed)
+    in_full = F.col("part") >= F.greatest("size", F.lit(1))
+    copies = F.array_repeat("text", (F.col("whole") + in_full.cast("long")).cast("int"))
+    first_words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("part").cast("int"))
+    shorter = F.concat(copies, F.array(F.array_join(first_words, " ")))
+    copies = F.when((F.col("part") > 0) & ~in_full, shorter).otherwise(copies)
+    return mix.select("others", F.explode(copies).alias("text")).select(*(c if c == "text" else f"others.{c}" for c in docs.columns))

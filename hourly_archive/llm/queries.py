@@ -14,12 +14,16 @@ from hourly_archive.llm.byte_pairs import decode, encode, load_ranks
 from hourly_archive.llm.mixture import mixed
 from hourly_archive.llm.passage_dedup import remove_passages
 from hourly_archive.llm.personal_data import ALONE, find_personal_data
+from hourly_archive.llm.quality_classifier import learn, scored
 from hourly_archive.llm.repetition_rules import repetition
 from hourly_archive.llm.simhash_dedup import near_duplicates
 from hourly_archive.llm.suffix_dedup import remove_repeats
 from hourly_archive.llm.token_records import read_records, with_starts, write_records
+from hourly_archive.llm.vector_search import nearest
 from hourly_archive.sources.tables import read_table
 
+GOOD = 0.7  # least score of a good text
+
 
 def total_length(spans: str) -> Column:
     """Summed lengths of an array of start and end."""
@@ -86,14 +90,28 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    return round_trip(read_table(spark, folder, "documents"))
-
-
-def round_trip(docs: DataFrame) -> DataFrame:
     ranks = load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks).select(
+    ids = encode(read_table(spark, folder, "documents"), ranks)
+    return decode(ids, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one."""
+    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from learning, to measure the model on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = learn(docs.where(~held_out()), read_table(spark, folder, "labels"))
+    return scored(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
