@@ -18,12 +18,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourly_archive.llm.text_arrays import groups_of, with_binary
+from hourly_archive.llm.text_arrays import in_parts, with_binary
 from hourly_archive.llm.text_pieces import pieces
 
 #: Splits a text into the words that merges stay inside.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 250_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -64,19 +64,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
-        for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for part in groups_of(texts):
-                if len(known) > KNOWN_PIECES:
-                    known.clear()
-                cut = [pieces(t) for t in texts[part]]
-                for piece in set().union(*cut).difference(known):
-                    ids = [i for word in words.findall(piece) for i in merged(word.encode(), ranks)]
-                    known[piece] = np.array(ids, "<i4").tobytes()
-                found = [b"".join(map(known.__getitem__, c)) for c in cut]
-                offsets = np.cumsum([0, *(len(f) // 4 for f in found)])
-                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], ids], ["doc_id", "ids"])
+        for batch in in_parts(batches):
+            if len(known) > KNOWN_PIECES:
+                known.clear()
+            cut = [pieces(t or "") for t in batch.column("text").to_pylist()]
+            for piece in set().union(*cut).difference(known):
+                ids = [i for word in words.findall(piece) for i in merged(word.encode(), ranks)]
+                known[piece] = np.array(ids, "<i4").tobytes()
+            found = [b"".join(map(known.__getitem__, c)) for c in cut]
+            offsets = np.cumsum([0, *(len(f) // 4 for f in found)])
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids array<int>")
 

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourly_archive.llm.storage import stored
-from hourly_archive.llm.text_arrays import first_of_run, text_bytes
+from hourly_archive.llm.text_arrays import first_of_run, text_bytes, text_lengths
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20
 LAST_ID = np.iinfo(np.int64).max
 
@@ -45,7 +45,7 @@ def packed(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
             return pa.RecordBatch.from_pydict({"chunk": [chunk], "n_bytes": [size], "docs": [sink.getvalue().to_pybytes()]})
 
         for batch in batches:
-            lengths = np.array([len(x) for x in text_bytes(batch.column("text"))])
+            lengths = text_lengths(batch)
             start = 0
             while start < len(lengths):
                 fits = np.searchsorted(np.cumsum(lengths[start:]), chunk_bytes - size, side="right")

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourly_archive.llm.text_arrays import in_parts
+
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.3
@@ -121,7 +123,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     has none."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             spans = [[s._asdict() for s in personal_data(text or "")] for text in batch.column("text").to_pylist()]
             kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(kind))], ["doc_id", "spans"])
@@ -135,7 +137,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     at = docs.columns.index("text")
 
     def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [t and masked(t, personal_data(t)) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 

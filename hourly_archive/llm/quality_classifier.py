@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourly_archive.llm.text_arrays import text_bytes
+from hourly_archive.llm.text_arrays import in_parts, text_bytes
 
 SAMPLE_ROWS = 40_000
 STEPS, RATE, DECAY = 1500, 0.05, 1e-4
@@ -87,7 +87,7 @@ def measured(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c != "text"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             values = pa.array([measures(t) for t in text_bytes(batch.column("text"))], pa.list_(pa.float64()))
             yield batch.select(kept).append_column("measures", values)
 
@@ -120,7 +120,7 @@ def scored(docs: DataFrame, model: Model | None) -> DataFrame:
     empty.  Without a model every text is good."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chances(batch.column("text"), model))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, score double")
@@ -130,7 +130,7 @@ def good_only(docs: DataFrame, model: Model | None, least_score: float) -> DataF
     """The rows whose text scores least_score or more."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.filter(pa.array(chances(batch.column("text"), model) >= least_score))
 
     return docs.mapInArrow(rows, docs.schema)

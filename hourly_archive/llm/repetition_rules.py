@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourly_archive.llm.text_arrays import Texts, groups_of, text_bytes
+from hourly_archive.llm.text_arrays import Texts, in_parts, text_bytes
 
 SPACE = b" \t\n\x0b\x0c\r"
 CONTINUATION = bytes(range(0x80, 0xC0))  # bytes that continue a character in UTF-8
@@ -103,11 +103,9 @@ def repetition(docs: DataFrame, long_words: int = 10, max_long_share: float = 0.
     A null text has no words and fails."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = text_bytes(batch.column("text"))
-            for part in groups_of(texts):
-                counts = counted(texts[part], long_words)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], *(pa.array(counts[c]) for c in COUNTS)], ["doc_id", *COUNTS])
+        for batch in in_parts(batches):
+            counts = counted(text_bytes(batch.column("text")), long_words)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(counts[c]) for c in COUNTS)], ["doc_id", *COUNTS])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measured, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hourly_archive.llm.components import connected
 from hourly_archive.llm.storage import stored
-from hourly_archive.llm.text_arrays import text_bytes
+from hourly_archive.llm.text_arrays import in_parts, text_bytes
 
 SEED = 42
 HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32))
@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id and fingerprint (as a signed long) of each document."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             values = np.array([fingerprint(t, shingle_words) for t in text_bytes(batch.column("text"))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 

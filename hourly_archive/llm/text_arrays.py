@@ -3,10 +3,11 @@ begins and ends in it, its words, and hashes of any of its substrings."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute  # makes pa.compute
 from pyspark.sql.types import BinaryType, StructType
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -106,13 +107,18 @@ def least_of_windows(hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
     return np.flatnonzero(sliding(np.maximum, around, width) >= rank)
 
 
-def groups_of(texts: list[bytes], size: int = 4 << 20) -> list[slice]:
-    """Slices of neighbouring texts with about `size` bytes each, one text at least."""
-    ends = np.cumsum([len(t) for t in texts])
-    out, start = [], 0
-    while start < len(texts):
-        done = int(ends[start - 1]) if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
-        out.append(slice(start, stop))
-        start = stop
-    return out
+def text_lengths(batch: pa.RecordBatch) -> np.ndarray:
+    """Bytes of each row's text."""
+    lengths = pa.compute.binary_length(batch.column("text"))
+    return lengths.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def in_parts(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `size` bytes of text, or one longer text."""
+    for batch in batches:
+        ends = np.cumsum(text_lengths(batch))
+        start = done = 0
+        while start < len(ends):
+            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start, done = stop, ends[stop - 1]

@@ -25,15 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourly_archive.llm.storage import stored
-from hourly_archive.llm.text_arrays import groups_of, with_binary
+from hourly_archive.llm.text_arrays import in_parts, with_binary
 from hourly_archive.llm.text_pieces import pieces
 from hourly_archive.sources.workspace import new_folder
 
 MASK_OFFSET = 0xA282EAD8
-CACHED_PIECES = 500_000
+CACHED_PIECES = 250_000
 HEADER, CHECKSUM = struct.Struct("<QI"), struct.Struct("<I")
 RECORD_EXTRA = HEADER.size + CHECKSUM.size
 INDEX = "doc_id long, shard int, file string, offset long, id_bytes int, before long, n_tokens long"
+INDEX_SCHEMA = pa.schema([("doc_id", pa.int64()), ("shard", pa.int32()), ("file", pa.string()), ("offset", pa.int64()), ("id_bytes", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64())])
 
 _encoders: dict[str, Encoder] = {}
 
@@ -102,27 +103,22 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame
         name = f"part-{shard:05d}-{uuid.uuid4().hex}.records"
         offset = before = 0
         with system.open_output_stream(f"{root}/{name}") as out:
-            for batch in batches:
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                for part in groups_of(texts):
-                    data = [ids + end for ids in encoder.encode(texts[part])]
-                    out.write(b"".join(map(framed, data)))
-                    sizes = np.array([len(d) for d in data])
-                    n = sizes // encoder.dtype.itemsize
-                    offsets, starts = offset + np.cumsum(sizes + RECORD_EXTRA), before + np.cumsum(n)
-                    columns = [shard, name, offsets - sizes - RECORD_EXTRA, encoder.dtype.itemsize, starts - n, n]
-                    columns = [pa.array(c) if isinstance(c, np.ndarray) else pa.repeat(c, len(n)) for c in columns]
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], *columns], [c.split()[0] for c in INDEX.split(", ")]).cast(INDEX_SCHEMA)
-                    offset, before = int(offsets[-1]), int(starts[-1])
+            for batch in in_parts(batches):
+                data = [ids + end for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
+                out.write(b"".join(map(framed, data)))
+                sizes = np.array([len(d) for d in data])
+                n = sizes // encoder.dtype.itemsize
+                offsets, starts = offset + np.cumsum(sizes + RECORD_EXTRA), before + np.cumsum(n)
+                columns = [shard, name, offsets - sizes - RECORD_EXTRA, encoder.dtype.itemsize, starts - n, n]
+                columns = [pa.array(c) if isinstance(c, np.ndarray) else pa.repeat(c, len(n)) for c in columns]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], INDEX_SCHEMA.names).cast(INDEX_SCHEMA)
+                offset, before = int(offsets[-1]), int(starts[-1])
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     index = stored(ordered.mapInArrow(written, INDEX), "records-index")
     return index.withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))
 
 
-INDEX_SCHEMA = pa.schema([("doc_id", pa.int64()), ("shard", pa.int32()), ("file", pa.string()), ("offset", pa.int64()), ("id_bytes", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64())])
-
-
 def with_starts(index: DataFrame) -> DataFrame:
     """Adds `start` to an index: the ids of all documents before each one.  Only the
     sums of the files, one row for each, are added up in order."""
