@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute  # makes pa.compute
+import pyarrow.compute as pc
 from pyspark.sql.types import BinaryType, StructType
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -109,7 +109,7 @@ def least_of_windows(hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
 
 def text_lengths(batch: pa.RecordBatch) -> np.ndarray:
     """Bytes of each row's text."""
-    lengths = pa.compute.binary_length(batch.column("text"))
+    lengths = pc.binary_length(batch.column("text"))
     return lengths.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 

@@ -15,6 +15,7 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,7 +89,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     def compared(table: pa.Table) -> pa.Table:
         def side(queries: bool) -> tuple[np.ndarray, np.ndarray]:
-            part = table.filter(pa.compute.equal(table["is_query"], queries)).combine_chunks()
+            part = table.filter(pc.equal(table["is_query"], queries)).combine_chunks()
             ids, first = np.unique(part["vec_id"].to_numpy(), return_index=True)
             return np.array(part["embedding"].to_pylist(), np.float64)[first], ids
 
