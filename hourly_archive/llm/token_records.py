@@ -15,6 +15,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from hourly_archive.llm.text_pieces import pieces
 from hourly_archive.sources.workspace import new_folder
 
 MASK_OFFSET = 0xA282EAD8
-CACHED_PIECES = 250_000
+CACHED_PIECES = 700_000
 HEADER, CHECKSUM = struct.Struct("<QI"), struct.Struct("<I")
 RECORD_EXTRA = HEADER.size + CHECKSUM.size
 INDEX = "doc_id long, shard int, file string, offset long, id_bytes int, before long, n_tokens long"
@@ -58,9 +59,17 @@ def unframed(record: memoryview) -> memoryview:
     return data
 
 
-class Encoder:
-    """Encodes with a tokenizer file, each distinct piece of text once while it is
-    among the last CACHED_PIECES or so."""
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: its own
+    character where that is printable, or else the next one from code point 256 on."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in own)
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class Encoder(dict):
+    """Ids, as bytes, of each piece of text, by a tokenizer file.  Pieces are encoded
+    when they are first asked for, and kept."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
@@ -69,7 +78,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece[piece[:1] == " " :].isalpha():  # one word, which needs no splitting
+            ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = found = array(self.dtype.char, ids).tobytes()
+        return found
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -77,13 +94,9 @@ class Encoder:
         return _encoders.get(path) or _encoders.setdefault(path, cls(path))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [pieces(t) for t in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return [b"".join(map(self.__getitem__, pieces(t))) for t in texts]
 
 
 def write_records(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
