@@ -36,7 +36,7 @@ def data_block(html: Column) -> Column:
     expression on pages of up to ~100 KB.
     """
     start = F.instr(html, DATA_BLOCK_OPEN)
-    rest = html.substr(start + F.lit(len(DATA_BLOCK_OPEN)), F.lit(1 << 30))
+    rest = html.substr(start + F.lit(len(DATA_BLOCK_OPEN)), F.length(html))
     end = F.instr(rest, DATA_BLOCK_CLOSE)
     inner = rest.substr(F.lit(1), end - F.lit(1))
     return F.when((start > 0) & (end > 0), strip_tags(inner))

@@ -16,7 +16,7 @@ from hourly_archive.model import (
 
 def _tier_segment_pattern(prefix: str) -> str:
     names = "|".join(TIER_PATH_NAME.values())
-    return rf"/{prefix}({names})/([^/]*)(/|$)"
+    return rf"/{prefix}({names})(?:/([^/]*))?(/|$)"
 
 
 def _url_path(url: Column) -> Column:

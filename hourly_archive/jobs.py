@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourly_archive.operators import coverage, merge, pages, recent, requests, stored, tiers, worklist
+from hourly_archive.operators import coverage, merge, pages, recent, requests, statistics, stored, tiers, worklist
 from hourly_archive.plans import refresh
 from hourly_archive.sources import archive, text_files
 from hourly_archive.sources.tables import read_table
@@ -35,7 +35,7 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.spread_small_input(read_table(spark, folder, "month_pages"))
+    return read_table(spark, folder, "month_pages")
 
 
 def _index_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +50,11 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return stored.clean_readings(_stored(spark, folder))
 
 
+def _requested(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean readings of the series and months that valid requests overlap."""
+    return stored.clean_readings(stored.requested_rows(_stored(spark, folder), _valid(spark, folder)))
+
+
 # Requests and calendar ------------------------------------------------------
 
 
@@ -207,11 +212,12 @@ def export_monthly_files(spark: SparkSession, folder: str, as_of: _dt.datetime =
 # Stored readings ------------------------------------------------------------
 
 
-def import_yearly_files(spark: SparkSession, folder: str, yearly_files: str | None = None) -> DataFrame:
+def import_yearly_files(spark: SparkSession, folder: str, yearly_files: str | None = None, series_id: str | None = None) -> DataFrame:
     """Clean stored readings (one per series and hour), written to a
     year-partitioned archive and read back.  ``yearly_files`` reads
-    tab-separated yearly files instead of the ``stored_hours`` table."""
-    rows = archive.read_yearly_files(spark, yearly_files) if yearly_files else _stored(spark, folder)
+    tab-separated yearly files instead of the ``stored_hours`` table; plain files
+    need ``series_id``, as they name no series."""
+    rows = archive.read_yearly_files(spark, yearly_files, series_id) if yearly_files else _stored(spark, folder)
     path = new_folder(spark, "archive")
     archive.write_archive(stored.with_stored_fetched_at(stored.clean_readings(rows)), path)
     return archive.read_archive(spark, path).select("series_id", "ts", "value", "tier")
@@ -263,17 +269,17 @@ def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_range(spark: SparkSession, folder: str) -> DataFrame:
     """Stored readings inside each valid request's range."""
-    return stored.slice_range(_clean(spark, folder), _valid(spark, folder))
+    return stored.slice_range(_requested(spark, folder), _valid(spark, folder))
 
 
 def range_read_with_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every hour of each request's range, missing hours NULL."""
-    return stored.range_read_with_gaps(_clean(spark, folder), _valid(spark, folder))
+    return stored.range_read_with_gaps(_requested(spark, folder), _valid(spark, folder))
 
 
 def range_chart_data(spark: SparkSession, folder: str) -> DataFrame:
     """Stored readings of each request's range flagged against the storm line."""
-    return stored.range_chart_data(_clean(spark, folder), _valid(spark, folder))
+    return stored.range_chart_data(_requested(spark, folder), _valid(spark, folder))
 
 
 def range_chart_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,20 +292,32 @@ def storm_periods(spark: SparkSession, folder: str) -> DataFrame:
     return stored.storm_periods(_clean(spark, folder))
 
 
+def period_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, monthly and yearly means and extremes of every stored series."""
+    return statistics.period_statistics(_clean(spark, folder))
+
+
+def page_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose value changed between landed revisions of one tier."""
+    return statistics.page_revision_changes(pages.page_readings(_pages(spark, folder)))
+
+
 def monthly_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Stored hours per tier and missing hours, per series and month."""
     return stored.monthly_tier_mix(_clean(spark, folder))
 
 
-def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
+def scan_archive(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Whole stored years each request's range touches, read from a
-    year-partitioned archive with only those partitions scanned."""
-    path = new_folder(spark, "archive")
-    archive.write_archive(stored.with_stored_fetched_at(_clean(spark, folder)), path)
+    year-partitioned archive with only those partitions scanned.  ``path`` names
+    an existing archive; without it one is written from ``stored_hours``."""
+    if path is None:
+        path = new_folder(spark, "archive")
+        archive.write_archive(stored.with_stored_fetched_at(_clean(spark, folder)), path)
     years = requests.touched_years(_valid(spark, folder))
     wanted = sorted(r[0] for r in years.select("year").distinct().collect())
     readings = archive.read_archive(spark, path, wanted)
-    return years.join(readings, ["series_id", "year"]).select("request_id", "series_id", "ts", "value", "tier")
+    return years.hint("merge").join(readings, ["series_id", "year"]).select("request_id", "series_id", "ts", "value", "tier")
 
 
 # Coverage -------------------------------------------------------------------

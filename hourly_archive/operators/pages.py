@@ -56,23 +56,6 @@ def parse_landings(month_pages: DataFrame, header_lines: int = HEADER_LINES) ->
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scanned table over the default parallelism when it has
-    fewer partitions than that; leave it alone otherwise (and for streams).
-
-    Parsing pages is the CPU-heavy step; a small page table stored as one
-    Parquet row group would otherwise be parsed by a single task.  Large
-    inputs already have many splits and are parsed where they are read.
-    Call it on a plain scan: counting the partitions of a plan with joins
-    would run them."""
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 def where_set(col: Column) -> Column:
     """Generator yielding ``col`` once when it is set and nothing otherwise.
 

@@ -65,6 +65,18 @@ def present_hours(stored_hours: DataFrame) -> DataFrame:
     )
 
 
+def requested_rows(stored_hours: DataFrame, requests: DataFrame) -> DataFrame:
+    """Stored rows of the series and months that some request overlaps.
+
+    Apply it before anything is aggregated, so that a short request doesn't cost
+    a pass over the whole archive.  The months of all requests can be far more
+    rows than the requests, which Spark doesn't foresee; the hint keeps it from
+    broadcasting them."""
+    months = monthly_spine(requests).select("series_id", "month").distinct()
+    rows = stored_hours.withColumn("month", month_start(F.col("Date")))
+    return rows.join(months.hint("merge"), ["series_id", "month"], "left_semi").select(*stored_hours.columns)
+
+
 def stored_conflicts(stored_hours: DataFrame) -> DataFrame:
     """Stored hours held in two or more versions (distinct Values and
     datatype pairs, NULL equal to NULL).  Exact copies alone are no conflict.
@@ -100,7 +112,7 @@ def slice_range(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Readings of each request's series from its start day 00:00 through its
     end day 23:00.  Columns: request_id, series_id, ts, value, tier."""
     spine = monthly_spine(requests).select("request_id", "series_id", "month", "first_day", "last_day")
-    joined = spine.join(_with_month(readings), ["series_id", "month"])
+    joined = spine.hint("merge").join(_with_month(readings), ["series_id", "month"])
     in_range = (F.col("ts") >= F.col("first_day").cast("timestamp_ntz")) & (
         F.col("ts") < F.date_add("last_day", 1).cast("timestamp_ntz")
     )
@@ -111,7 +123,7 @@ def range_read_with_gaps(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Every hour of each request's range with the stored value and tier, or
     NULLs where nothing is stored.  Columns: request_id, series_id, ts, value, tier."""
     hours = expand_hours(monthly_spine(requests), "request_id", "series_id")
-    return hours.join(readings.select("series_id", "ts", "value", "tier"), ["series_id", "ts"], "left").select(
+    return hours.hint("merge").join(readings.select("series_id", "ts", "value", "tier"), ["series_id", "ts"], "left").select(
         "request_id", "series_id", "ts", "value", "tier"
     )
 

@@ -20,6 +20,7 @@ from hourly_archive.functions.calendar import month_from_key, month_key, month_s
 from hourly_archive.functions.text import strip_tags
 from hourly_archive.model import MISSING_TOKEN
 from hourly_archive.operators.requests import monthly_spine
+from hourly_archive.operators.stored import requested_rows
 
 _TABLE = r"(?s)<table(?:\s[^>]*)?>(.*?)</table>"
 _ROW = r"(?s)<tr(?:\s[^>]*)?>(.*?)</tr>"
@@ -43,7 +44,7 @@ def available_months(html: Column) -> Column:
     row_cells = F.transform(
         rows, lambda row: F.transform(F.regexp_extract_all(row, F.lit(_CELL), F.lit(1)), _cell_text)
     )
-    year_rows = F.filter(row_cells, lambda cells: F.element_at(cells, 1).rlike(r"^[0-9]{4}$"))
+    year_rows = F.filter(row_cells, lambda cells: F.get(cells, F.lit(0)).rlike(r"^[0-9]{4}$"))
 
     def months_of(cells: Column) -> Column:
         month_cells = F.filter(
@@ -224,7 +225,8 @@ def stale_series_months(stored_hours: DataFrame, catalog: DataFrame) -> DataFram
 def stale_months(stored_hours: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Stale months overlapping each request: request_id, series_id, month, expected_tier."""
     months = monthly_spine(requests).select("request_id", "series_id", "month")
-    return months.join(stale_series_months(stored_hours, catalog), ["series_id", "month"]).select(
+    stale = stale_series_months(requested_rows(stored_hours, requests), catalog)
+    return months.hint("merge").join(stale, ["series_id", "month"]).select(
         "request_id", "series_id", "month", "expected_tier"
     )
 
