@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from hourly_archive.llm.byte_pairs import PATTERN, decode, encode, load_ranks, merged
+from hourly_archive.llm.byte_pairs import PATTERN, decode, encode, joining_pairs, load_ranks, merged, merged_together
 from hourly_archive.llm.mixture import mixed, repeated
 from hourly_archive.llm.passage_dedup import remove_passages
 from hourly_archive.llm.personal_data import find_personal_data, mask_personal_data
@@ -227,3 +227,13 @@ def test_classifier_on_held_out_texts(spark, nothing):
     kept = {r.doc_id for r in good_only(docs, model, 0.7).collect()}
     assert kept == {i for i, s in scores.items() if s >= 0.7}
     assert learn(nothing, labels) is None and scored(nothing, None).count() == 0
+
+
+def test_words_merged_together_are_as_merged_alone():
+    ranks = {bytes([b]): b for b in range(256)} | {t: 256 + i for i, t in enumerate([b"aa", b"ab", b"aab", b"aaaa", b"ba", b"bab"])}
+    rng = random.Random(3)
+    words = [bytes(rng.choices(b"ab\0\xff", (5, 4, 1, 1), k=rng.randint(1, 12))) for _ in range(500)]
+    words = [word for word in words if word not in ranks]
+    together = merged_together(words, ranks, joining_pairs(ranks))
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in together] == [merged(word, ranks) for word in words]
+    assert merged_together([], ranks, joining_pairs(ranks)) == []
