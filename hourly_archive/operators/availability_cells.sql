@@ -1,53 +1 @@
-WITH index_tables AS (
-    SELECT index_id, series_id, tier, fetched_at,
-           regexp_extract(html, '(?s)<table(?:\s[^>]*)?>(.*?)</table>', 1) AS tbl
-    FROM tier_index_pages
-),
-index_rows AS (
-    SELECT index_id, series_id, tier, fetched_at,
-           unnest(regexp_extract_all(tbl, '(?s)<tr(?:\s[^>]*)?>(.*?)</tr>', 1)) AS row_html
-    FROM index_tables
-),
-index_cells AS (
-    SELECT index_id, series_id, tier, fetched_at,
-           list_transform(regexp_extract_all(row_html, '(?s)<t[dh](?:\s[^>]*)?>(.*?)</t[dh]>', 1),
-                          lambda x: regexp_replace(replace(regexp_replace(x, '<[^>]*>', '', 'g'), '&nbsp;', ' '),
-                                                   '^\s+|\s+$', '', 'g')) AS cells
-    FROM index_rows
-),
-year_cells AS (
-    SELECT index_id, series_id, tier, fetched_at, CAST(cells[1] AS INT) AS year, unnest(cells[3:14]) AS cell
-    FROM index_cells
-    WHERE regexp_full_match(cells[1], '[0-9]{4}')
-),
-avail AS (
-    SELECT DISTINCT index_id, series_id, tier, fetched_at, year, CAST(TRY_CAST(cell AS INT) AS INT) AS month_no
-    FROM year_cells
-    WHERE regexp_full_match(cell, '[0-9]{1,2}') AND TRY_CAST(cell AS INT) BETWEEN 1 AND 12
-),
-page_bounds AS (
-    SELECT index_id, series_id, tier, fetched_at,
-           min(year * 100 + month_no) AS lo, max(year * 100 + month_no) AS hi
-    FROM avail GROUP BY ALL
-),
-intervals AS (
-    SELECT series_id, tier,
-           make_date(lo // 100, lo % 100, 1) AS start_month,
-           make_date(hi // 100, hi % 100, 1) AS end_month
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY series_id, tier ORDER BY fetched_at DESC, index_id DESC) AS rn
-        FROM page_bounds
-    ) WHERE rn = 1
-),
-rebuilt AS (
-    SELECT series_id, tier AS datatype, strftime(start_month, '%Y-%m') AS starttime, strftime(end_month, '%Y-%m') AS endtime
-    FROM intervals WHERE tier IN ('F', 'P')
-),
-stored_catalog AS (
-    SELECT DISTINCT series_id, datatype AS tier,
-           CAST(strptime(starttime || '-01', '%Y-%m-%d') AS DATE) AS start_month,
-           CAST(strptime(endtime || '-01', '%Y-%m-%d') AS DATE) AS end_month
-    FROM tier_catalog
-),
-done AS (SELECT 1)
 SELECT index_id, series_id, tier, fetched_at, CAST(year AS INT) AS year, month_no FROM avail

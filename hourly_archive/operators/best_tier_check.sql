@@ -1,118 +1,4 @@
-WITH index_tables AS (
-    SELECT index_id, series_id, tier, fetched_at,
-           regexp_extract(html, '(?s)<table(?:\s[^>]*)?>(.*?)</table>', 1) AS tbl
-    FROM tier_index_pages
-),
-index_rows AS (
-    SELECT index_id, series_id, tier, fetched_at,
-           unnest(regexp_extract_all(tbl, '(?s)<tr(?:\s[^>]*)?>(.*?)</tr>', 1)) AS row_html
-    FROM index_tables
-),
-index_cells AS (
-    SELECT index_id, series_id, tier, fetched_at,
-           list_transform(regexp_extract_all(row_html, '(?s)<t[dh](?:\s[^>]*)?>(.*?)</t[dh]>', 1),
-                          lambda x: regexp_replace(replace(regexp_replace(x, '<[^>]*>', '', 'g'), '&nbsp;', ' '),
-                                                   '^\s+|\s+$', '', 'g')) AS cells
-    FROM index_rows
-),
-year_cells AS (
-    SELECT index_id, series_id, tier, fetched_at, CAST(cells[1] AS INT) AS year, unnest(cells[3:14]) AS cell
-    FROM index_cells
-    WHERE regexp_full_match(cells[1], '[0-9]{4}')
-),
-avail AS (
-    SELECT DISTINCT index_id, series_id, tier, fetched_at, year, CAST(TRY_CAST(cell AS INT) AS INT) AS month_no
-    FROM year_cells
-    WHERE regexp_full_match(cell, '[0-9]{1,2}') AND TRY_CAST(cell AS INT) BETWEEN 1 AND 12
-),
-page_bounds AS (
-    SELECT index_id, series_id, tier, fetched_at,
-           min(year * 100 + month_no) AS lo, max(year * 100 + month_no) AS hi
-    FROM avail GROUP BY ALL
-),
-intervals AS (
-    SELECT series_id, tier,
-           make_date(lo // 100, lo % 100, 1) AS start_month,
-           make_date(hi // 100, hi % 100, 1) AS end_month
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY series_id, tier ORDER BY fetched_at DESC, index_id DESC) AS rn
-        FROM page_bounds
-    ) WHERE rn = 1
-),
-rebuilt AS (
-    SELECT series_id, tier AS datatype, strftime(start_month, '%Y-%m') AS starttime, strftime(end_month, '%Y-%m') AS endtime
-    FROM intervals WHERE tier IN ('F', 'P')
-),
-stored_catalog AS (
-    SELECT DISTINCT series_id, datatype AS tier,
-           CAST(strptime(starttime || '-01', '%Y-%m-%d') AS DATE) AS start_month,
-           CAST(strptime(endtime || '-01', '%Y-%m-%d') AS DATE) AS end_month
-    FROM tier_catalog
-),
-parts AS (
-    SELECT request_id, series_id,
-           CASE WHEN regexp_full_match(starttime, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-                THEN list_transform(string_split(starttime, '-'), lambda x: CAST(x AS INT)) END AS sp,
-           CASE WHEN regexp_full_match(endtime, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-                THEN list_transform(string_split(endtime, '-'), lambda x: CAST(x AS INT)) END AS ep
-    FROM range_requests
-),
-typed AS (
-    SELECT request_id, series_id,
-           CASE WHEN sp[1] >= 1 AND sp[2] BETWEEN 1 AND 12
-                     AND sp[3] BETWEEN 1 AND day(last_day(make_date(sp[1], least(greatest(sp[2], 1), 12), 1)))
-                THEN make_date(sp[1], sp[2], sp[3]) END AS start_date,
-           CASE WHEN ep[1] >= 1 AND ep[2] BETWEEN 1 AND 12
-                     AND ep[3] BETWEEN 1 AND day(last_day(make_date(ep[1], least(greatest(ep[2], 1), 12), 1)))
-                THEN make_date(ep[1], ep[2], ep[3]) END AS end_date
-    FROM parts
-),
-checked_requests AS (
-    SELECT request_id, series_id, start_date, end_date,
-           CASE WHEN start_date IS NULL THEN 'bad_start'
-                WHEN end_date IS NULL THEN 'bad_end'
-                WHEN start_date > end_date THEN 'reversed' END AS error
-    FROM typed
-),
-valid AS (
-    SELECT request_id, series_id, start_date, end_date FROM checked_requests WHERE error IS NULL
-),
-spine AS (
-    SELECT request_id, series_id,
-           unnest(generate_series(CAST(start_date AS TIMESTAMP),
-                                  CAST(end_date AS TIMESTAMP) + INTERVAL 23 HOUR,
-                                  INTERVAL 1 HOUR)) AS ts
-    FROM valid
-),
-months AS (
-    SELECT request_id, series_id, month,
-           greatest(month, start_date) AS first_day,
-           least(last_day(month), end_date) AS last_day
-    FROM (
-        SELECT request_id, series_id, start_date, end_date,
-               CAST(unnest(generate_series(CAST(date_trunc('month', start_date) AS TIMESTAMP),
-                                           CAST(date_trunc('month', end_date) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS month
-        FROM valid
-    )
-),
-present AS (
-    SELECT DISTINCT series_id, Date AS ts FROM stored_hours WHERE "Values" IS NOT NULL AND "Values" <> 9999
-),
-clean AS (
-    SELECT series_id, ts, value, tier FROM (
-        SELECT series_id, Date AS ts,
-               CASE WHEN "Values" IS NULL OR "Values" = 9999 THEN NULL ELSE CAST("Values" AS INT) END AS value,
-               datatype AS tier,
-               row_number() OVER (
-                   PARTITION BY series_id, Date
-                   ORDER BY CASE datatype WHEN 'F' THEN 3 WHEN 'P' THEN 2 WHEN 'RT' THEN 1 ELSE 0 END DESC,
-                            CASE WHEN "Values" IS NULL OR "Values" = 9999 THEN NULL ELSE "Values" END DESC NULLS LAST
-               ) AS rn
-        FROM stored_hours
-    ) WHERE rn = 1 AND value IS NOT NULL
-)
-, stale AS (
+WITH outdated AS (
     SELECT DISTINCT h.series_id, CAST(date_trunc('month', h.Date) AS DATE) AS month, c.tier AS expected_tier
     FROM stored_hours h
     JOIN intervals c ON c.series_id = h.series_id AND c.tier IN ('F', 'P')
@@ -120,4 +6,4 @@ clean AS (
     WHERE h."Values" IS NOT NULL AND h."Values" <> 9999 AND h.datatype <> c.tier
 )
 SELECT m.request_id, m.month, s.expected_tier
-FROM months m JOIN stale s ON s.series_id = m.series_id AND s.month = m.month
+FROM months m JOIN outdated s ON s.series_id = m.series_id AND s.month = m.month

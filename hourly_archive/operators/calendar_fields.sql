@@ -1,66 +1,3 @@
-WITH parts AS (
-    SELECT request_id, series_id,
-           CASE WHEN regexp_full_match(starttime, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-                THEN list_transform(string_split(starttime, '-'), lambda x: CAST(x AS INT)) END AS sp,
-           CASE WHEN regexp_full_match(endtime, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-                THEN list_transform(string_split(endtime, '-'), lambda x: CAST(x AS INT)) END AS ep
-    FROM range_requests
-),
-typed AS (
-    SELECT request_id, series_id,
-           CASE WHEN sp[1] >= 1 AND sp[2] BETWEEN 1 AND 12
-                     AND sp[3] BETWEEN 1 AND day(last_day(make_date(sp[1], least(greatest(sp[2], 1), 12), 1)))
-                THEN make_date(sp[1], sp[2], sp[3]) END AS start_date,
-           CASE WHEN ep[1] >= 1 AND ep[2] BETWEEN 1 AND 12
-                     AND ep[3] BETWEEN 1 AND day(last_day(make_date(ep[1], least(greatest(ep[2], 1), 12), 1)))
-                THEN make_date(ep[1], ep[2], ep[3]) END AS end_date
-    FROM parts
-),
-checked_requests AS (
-    SELECT request_id, series_id, start_date, end_date,
-           CASE WHEN start_date IS NULL THEN 'bad_start'
-                WHEN end_date IS NULL THEN 'bad_end'
-                WHEN start_date > end_date THEN 'reversed' END AS error
-    FROM typed
-),
-valid AS (
-    SELECT request_id, series_id, start_date, end_date FROM checked_requests WHERE error IS NULL
-),
-spine AS (
-    SELECT request_id, series_id,
-           unnest(generate_series(CAST(start_date AS TIMESTAMP),
-                                  CAST(end_date AS TIMESTAMP) + INTERVAL 23 HOUR,
-                                  INTERVAL 1 HOUR)) AS ts
-    FROM valid
-),
-months AS (
-    SELECT request_id, series_id, month,
-           greatest(month, start_date) AS first_day,
-           least(last_day(month), end_date) AS last_day
-    FROM (
-        SELECT request_id, series_id, start_date, end_date,
-               CAST(unnest(generate_series(CAST(date_trunc('month', start_date) AS TIMESTAMP),
-                                           CAST(date_trunc('month', end_date) AS TIMESTAMP),
-                                           INTERVAL 1 MONTH)) AS DATE) AS month
-        FROM valid
-    )
-),
-present AS (
-    SELECT DISTINCT series_id, Date AS ts FROM stored_hours WHERE "Values" IS NOT NULL AND "Values" <> 9999
-),
-clean AS (
-    SELECT series_id, ts, value, tier FROM (
-        SELECT series_id, Date AS ts,
-               CASE WHEN "Values" IS NULL OR "Values" = 9999 THEN NULL ELSE CAST("Values" AS INT) END AS value,
-               datatype AS tier,
-               row_number() OVER (
-                   PARTITION BY series_id, Date
-                   ORDER BY CASE datatype WHEN 'F' THEN 3 WHEN 'P' THEN 2 WHEN 'RT' THEN 1 ELSE 0 END DESC,
-                            CASE WHEN "Values" IS NULL OR "Values" = 9999 THEN NULL ELSE "Values" END DESC NULLS LAST
-               ) AS rn
-        FROM stored_hours
-    ) WHERE rn = 1 AND value IS NOT NULL
-)
 SELECT DISTINCT month,
        CAST(day(last_day(month)) AS INT) AS days_in_month,
        CAST(month - INTERVAL 1 MONTH AS DATE) AS previous_month,

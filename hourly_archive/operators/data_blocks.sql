@@ -1,62 +1 @@
-WITH landed AS (
-    SELECT DISTINCT page_id, series_id, url, status, html, fetched_at FROM month_pages
-),
-addressed AS (
-    SELECT *,
-           regexp_extract(regexp_replace(url, '[?#].*$', ''), '/hx_(final|provisional|realtime)/([^/]*)(/|$)', 1) AS tier_name,
-           regexp_extract(regexp_replace(url, '[?#].*$', ''), '/hx_(final|provisional|realtime)/([^/]*)(/|$)', 2) AS month_segment
-    FROM landed
-),
-inventory AS (
-    SELECT page_id, series_id, url, status, html, fetched_at,
-           CASE tier_name WHEN 'final' THEN 'F' WHEN 'provisional' THEN 'P' WHEN 'realtime' THEN 'RT' END AS tier,
-           CASE
-               WHEN month_segment = 'presentmonth' THEN CAST(date_trunc('month', fetched_at) AS DATE)
-               WHEN month_segment = 'lastmonth' THEN CAST(date_trunc('month', fetched_at) - INTERVAL 1 MONTH AS DATE)
-               WHEN regexp_full_match(month_segment, '[0-9]{4}(0[1-9]|1[0-2])')
-                   THEN make_date(CAST(substr(month_segment, 1, 4) AS INT), CAST(substr(month_segment, 5, 2) AS INT), 1)
-           END AS month
-    FROM addressed
-),
-blocks AS (
-    SELECT *,
-           CASE WHEN regexp_matches(html, '(?s)<pre class="data">.*?</pre>')
-                THEN regexp_replace(regexp_extract(html, '(?s)<pre class="data">(.*?)</pre>', 1), '<[^>]*>', '', 'g')
-           END AS block
-    FROM inventory
-),
-split AS (
-    SELECT *,
-           CASE WHEN block IS NOT NULL
-                THEN list_filter(string_split_regex(block, '\r?\n')[9:], lambda x: trim(x) <> '')
-           END AS lines,
-           CASE WHEN month IS NOT NULL THEN day(last_day(month)) END AS n_days
-    FROM blocks
-),
-gridded AS (
-    SELECT *,
-           list_transform(lines, lambda l: list_transform(range(0, 24), lambda h: trim(substr(l, 4 + 4 * h + h // 8, 4)))) AS grid
-    FROM split
-),
-checked AS (
-    SELECT *,
-           CASE
-               WHEN html IS NULL THEN 'no_body'
-               WHEN status IS NULL OR status <> 200 THEN 'http_status'
-               WHEN tier IS NULL OR month IS NULL THEN 'bad_url'
-               WHEN block IS NULL THEN 'no_block'
-               WHEN len(lines) <> n_days THEN 'day_count'
-               WHEN NOT list_bool_and(list_transform(flatten(grid), lambda c: regexp_full_match(c, '-?[0-9]{1,4}'))) THEN 'bad_cell'
-           END AS reason
-    FROM gridded
-),
-readings AS (
-    SELECT page_id, series_id, tier, month, fetched_at,
-           CAST(month AS TIMESTAMP) + to_hours(CAST(d * 24 + h AS BIGINT)) AS ts,
-           NULLIF(CAST(grid[d + 1][h + 1] AS INT), 9999) AS value
-    FROM checked,
-         range(0, 31) AS days(d),
-         range(0, 24) AS hours(h)
-    WHERE reason IS NULL AND d < n_days
-)
 SELECT page_id, block FROM blocks WHERE block IS NOT NULL

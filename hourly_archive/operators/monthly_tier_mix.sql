@@ -1,16 +1,3 @@
-WITH clean AS (
-    SELECT series_id, ts, value, tier FROM (
-        SELECT series_id, Date AS ts,
-               CASE WHEN "Values" IS NULL OR "Values" = 9999 THEN NULL ELSE CAST("Values" AS INT) END AS value,
-               datatype AS tier,
-               row_number() OVER (
-                   PARTITION BY series_id, Date
-                   ORDER BY CASE datatype WHEN 'F' THEN 3 WHEN 'P' THEN 2 WHEN 'RT' THEN 1 ELSE 0 END DESC,
-                            CASE WHEN "Values" IS NULL OR "Values" = 9999 THEN NULL ELSE "Values" END DESC NULLS LAST
-               ) AS rn
-        FROM stored_hours
-    ) WHERE rn = 1 AND value IS NOT NULL
-)
 SELECT series_id, month, n_f, n_p, n_rt, CAST(day(last_day(month)) * 24 - n_stored AS BIGINT) AS n_missing
 FROM (
     SELECT series_id, CAST(date_trunc('month', ts) AS DATE) AS month,

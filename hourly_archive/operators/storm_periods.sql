@@ -1,16 +1,4 @@
-WITH clean AS (
-    SELECT series_id, ts, value FROM (
-        SELECT series_id, Date AS ts,
-               CASE WHEN "Values" IS NULL OR "Values" = 9999 THEN NULL ELSE CAST("Values" AS INT) END AS value,
-               row_number() OVER (
-                   PARTITION BY series_id, Date
-                   ORDER BY CASE datatype WHEN 'F' THEN 3 WHEN 'P' THEN 2 WHEN 'RT' THEN 1 ELSE 0 END DESC,
-                            CASE WHEN "Values" IS NULL OR "Values" = 9999 THEN NULL ELSE "Values" END DESC NULLS LAST
-               ) AS rn
-        FROM stored_hours
-    ) WHERE rn = 1 AND value IS NOT NULL
-),
-storm AS (
+WITH storm AS (
     SELECT series_id, ts, value FROM clean WHERE value <= -50
 ),
 flagged AS (
