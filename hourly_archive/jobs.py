@@ -19,7 +19,7 @@ from hourly_archive.operators import coverage, merge, pages, recent, requests, s
 from hourly_archive.plans import refresh
 from hourly_archive.sources import archive, text_files
 from hourly_archive.sources.tables import read_table
-from hourly_archive.sources.workspace import new_folder
+from hourly_archive.sources.workspace import new_folder, stored_once
 from hourly_archive.streaming import jobs as streams
 
 # Newest landing of the published table snapshot; the open month is its month.
@@ -55,6 +55,16 @@ def _requested(spark: SparkSession, folder: str) -> DataFrame:
     return stored.clean_readings(stored.requested_rows(_stored(spark, folder), _valid(spark, folder)))
 
 
+def _usable(spark: SparkSession, folder: str) -> DataFrame:
+    """One compact row per usable landed page, from a stored parse."""
+    return pages.usable_compact(refresh.parsed_once(spark, _pages(spark, folder))).distinct()
+
+
+def _upserted(spark: SparkSession, folder: str) -> DataFrame:
+    newer = merge.contenders(_usable(spark, folder), merge.CLOSED_MONTH)
+    return merge.upsert_stored_hours(_stored(spark, folder), pages.explode_values(newer))
+
+
 # Requests and calendar ------------------------------------------------------
 
 
@@ -164,7 +174,7 @@ def revision_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """One reading per series and hour across all page revisions."""
-    return merge.latest_readings(pages.page_readings(_pages(spark, folder)))
+    return merge.latest_readings(pages.explode_values(merge.contenders(_usable(spark, folder))))
 
 
 # The open month -------------------------------------------------------------
@@ -254,14 +264,12 @@ def union_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     """All usable page readings merged into the stored readings."""
-    return merge.upsert_stored_hours(_stored(spark, folder), pages.page_readings(_pages(spark, folder)))
+    return _upserted(spark, folder)
 
 
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What applying all landed pages changes in the stored archive."""
-    old = _clean(spark, folder)
-    new = merge.upsert_stored_hours(_stored(spark, folder), pages.page_readings(_pages(spark, folder)))
-    return merge.archive_changes(old, new)
+    return merge.archive_changes(_clean(spark, folder), _upserted(spark, folder))
 
 
 # Ranges ---------------------------------------------------------------------
@@ -423,8 +431,9 @@ def page_urls(spark: SparkSession, folder: str, as_of: _dt.datetime = SNAPSHOT_A
 
 def unlanded_worklist(spark: SparkSession, folder: str, as_of: _dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Work-list months with no usable page of the routed tier landed yet."""
-    work = refresh_worklist(spark, folder, as_of).select("series_id", "month", "tier", "url")
-    return worklist.unlanded(work, pages.usable_pages(_pages(spark, folder)), as_of)
+    work = stored_once(refresh_worklist(spark, folder, as_of).select("series_id", "month", "tier", "url"))
+    landed = refresh.pages_for_worklist(_pages(spark, folder), work, as_of)
+    return worklist.unlanded(work, pages.usable_pages(landed), as_of)
 
 
 def refresh_and_read(spark: SparkSession, folder: str, as_of: _dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:

@@ -23,6 +23,24 @@ from hourly_archive.functions.ordering import newest_load_key
 from hourly_archive.operators.stored import stored_candidates
 
 
+#: Pages landed after their month had ended: each of their hours counts, missing or not.
+CLOSED_MONTH = "month < trunc(fetched_at, 'MM')"
+
+
+def contenders(pages: DataFrame, complete: str = "true") -> DataFrame:
+    """Compact usable pages without those that a newer page outranks in every hour.
+
+    A usable page covers its whole month, so only pages as new as the newest
+    ``complete`` one of their series and month can hold a winning reading.  The
+    others never become hourly rows.  ``pages`` is read twice: store the parse first."""
+    newest = pages.groupBy(F.col("series_id").alias("of_series"), F.col("month").alias("of_month")).agg(
+        F.max(F.when(F.expr(complete), F.col("fetched_at"))).alias("newest")
+    )
+    same = F.col("series_id").eqNullSafe(F.col("of_series")) & (F.col("month") == F.col("of_month"))
+    as_new = F.coalesce(F.col("fetched_at") >= F.col("newest"), F.col("newest").isNull())
+    return pages.join(newest, same, "left").where(as_new).select(*pages.columns)
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One reading per (series_id, ts) across page revisions: latest
     fetched_at, then higher tier, then greater value (NULL lowest), then

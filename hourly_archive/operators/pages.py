@@ -23,6 +23,15 @@ from hourly_archive.functions.urls import month_from_url, tier_from_url
 from hourly_archive.model import HEADER_LINES, HOURS_PER_DAY, MISSING_TOKEN
 
 
+def unfit_landing() -> Column:
+    """Why a landing is unusable whatever its text says, else NULL."""
+    return (
+        F.when(F.col("html").isNull(), F.lit("no_body"))
+        .when(F.coalesce(F.col("status") != 200, F.lit(True)), F.lit("http_status"))
+        .when(F.col("tier").isNull() | F.col("month").isNull(), F.lit("bad_url"))
+    )
+
+
 def parse_landings(month_pages: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
     """One row per landing (copies kept) with everything parsing can tell.
 
@@ -44,9 +53,7 @@ def parse_landings(month_pages: DataFrame, header_lines: int = HEADER_LINES) ->
     pages = pages.withColumn("lines", text.day_lines(F.col("block"), header_lines))
     pages = pages.withColumn("n_days", days_in_month(F.col("month")))
     reason = (
-        F.when(F.col("html").isNull(), F.lit("no_body"))
-        .when(F.coalesce(F.col("status") != 200, F.lit(True)), F.lit("http_status"))
-        .when(F.col("tier").isNull() | F.col("month").isNull(), F.lit("bad_url"))
+        unfit_landing()
         .when(F.col("block").isNull(), F.lit("no_block"))
         .when(F.size(F.col("lines")) != F.col("n_days"), F.lit("day_count"))
         .when(~text.grid_is_valid(F.col("lines")), F.lit("bad_cell"))

@@ -4,8 +4,9 @@
 of requests needs reloaded (missing hours, a better tier now available, the
 open month), loads only the usable pages of those months from the routed
 tier, merges them into the year partitions they touch, and reads each
-request's range back.  Only the pages of listed months are parsed, and
-unusable ones among them are quarantined.  Side outputs (rejected requests, the rebuilt catalog,
+request's range back.  Only the pages of listed months are parsed.  Unusable ones
+among them are quarantined, and so are all pages that their url, status or lack of a
+body already marks as unusable.  Side outputs (rejected requests, the rebuilt catalog,
 quarantined pages) are written next to the archive.
 """
 
@@ -19,15 +20,15 @@ from pyspark.sql import functions as F
 
 from hourly_archive.functions.calendar import timestamp_literal
 from hourly_archive.functions.urls import month_from_url, tier_from_url
-from hourly_archive.operators.merge import merge_candidates, page_candidates
-from hourly_archive.operators.pages import explode_values, parse_landings, rejected, usable_compact
+from hourly_archive.operators.merge import CLOSED_MONTH, contenders, merge_candidates, page_candidates
+from hourly_archive.operators.pages import explode_values, parse_landings, rejected, unfit_landing, usable_compact
 from hourly_archive.operators.requests import validate_requests
 from hourly_archive.operators.stored import slice_range, stored_candidates
 from hourly_archive.operators.tiers import catalog_as_text, tier_intervals
 from hourly_archive.operators.worklist import worklist_months
-from hourly_archive.sources.archive import merge_into_archive, read_archive, write_archive
+from hourly_archive.sources.archive import merge_into_archive, read_archive, touched_years, write_archive
 from hourly_archive.sources.text_files import write_catalog
-from hourly_archive.sources.workspace import checkpoint_root
+from hourly_archive.sources.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,26 @@ def import_stored_hours(stored_hours: DataFrame, archive_path: str) -> None:
     write_archive(merged.where(F.col("value").isNotNull()), archive_path)
 
 
-def quarantine_pages(landings: DataFrame, path: str) -> None:
-    """Writes the pages that cannot be parsed, with the reason, once each."""
-    rejects = rejected(landings).distinct()
-    rejects.write.mode("overwrite").parquet(path)
-
-
-def parsed_once(spark: SparkSession, month_pages: DataFrame) -> DataFrame:
-    """Parses pages once into compact rows (no html) and checkpoints them to
-    the shared checkpoint folder, so the quarantine and the merge read the
-    parse instead of parsing the pages again."""
-    checkpoint_root(spark)
+def parsed_once(spark: SparkSession, month_pages: DataFrame, path: str | None = None) -> DataFrame:
+    """Parses pages once into compact rows without html, stored as Parquet in a new
+    folder (``path``, else one below the shared checkpoint folder).  Later steps read
+    the columns they need instead of parsing the pages again."""
+    path = path or new_folder(spark, "parsed-pages")
     compact = parse_landings(month_pages).select(
         "page_id", "series_id", "tier", "month", "fetched_at", "reason", "usable_lines"
     )
-    return compact.checkpoint(eager=True)
+    compact.write.parquet(path)
+    return spark.read.schema(compact.schema).parquet(path)
+
+
+def addressed_pages(month_pages: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Pages landed by ``as_of`` with the tier and month that their url names."""
+    return month_pages.where(F.col("fetched_at") <= timestamp_literal(as_of)).withColumns(
+        {
+            "tier": tier_from_url(F.col("url")),
+            "month": month_from_url(F.col("url"), F.col("fetched_at")),
+        }
+    )
 
 
 def pages_for_worklist(month_pages: DataFrame, work: DataFrame, as_of: _dt.datetime) -> DataFrame:
@@ -79,16 +85,17 @@ def pages_for_worklist(month_pages: DataFrame, work: DataFrame, as_of: _dt.datet
     The series, tier and month come from the url alone, so pages of months
     that are not reloaded are never parsed; the work list is the small side
     of the semi join."""
-    addressed = month_pages.where(F.col("fetched_at") <= timestamp_literal(as_of)).withColumns(
-        {
-            "tier": tier_from_url(F.col("url")),
-            "month": month_from_url(F.col("url"), F.col("fetched_at")),
-        }
-    )
-    listed = addressed.join(work, ["series_id", "month", "tier"], "left_semi")
+    listed = addressed_pages(month_pages, as_of).join(work, ["series_id", "month", "tier"], "left_semi")
     return listed.select(*month_pages.columns)
 
 
+def unfit_pages(month_pages: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Pages landed by ``as_of`` that are unusable by url, status or lack of a body,
+    with the reason.  Needs no parsing."""
+    reasons = addressed_pages(month_pages, as_of).withColumn("reason", unfit_landing())
+    return reasons.where(F.col("reason").isNotNull()).select("page_id", "series_id", "fetched_at", "reason")
+
+
 def refresh_and_read(
     spark: SparkSession,
     stored_hours: DataFrame | None,
@@ -130,10 +137,10 @@ def refresh_and_read(
     ).select("series_id", "month", "tier")
 
     landings = parsed_once(spark, pages_for_worklist(month_pages, work, as_of))
-    quarantine_pages(landings, paths.quarantine)
-    pages = usable_compact(landings).distinct()
-    # The parse is checkpointed and does not read the archive: no second checkpoint.
-    merge_into_archive(spark, paths.archive, page_candidates(explode_values(pages)), checkpoint=False)
+    rejects = rejected(landings).unionByName(unfit_pages(month_pages, as_of)).distinct()
+    rejects.write.mode("overwrite").parquet(paths.quarantine)
+    pages = contenders(usable_compact(landings).distinct(), CLOSED_MONTH)
+    merge_into_archive(spark, paths.archive, page_candidates(explode_values(pages)), touched_years(pages, "month"))
 
     return slice_range(read_archive(spark, paths.archive), requests)
 
@@ -145,7 +152,7 @@ def rebuild_archive(
     and quarantines the rest.  Returns the visible archive: series_id, ts,
     value, tier."""
     landings = parsed_once(spark, month_pages)
-    quarantine_pages(landings, quarantine_path)
-    pages = usable_compact(landings).distinct()
+    rejected(landings).distinct().write.mode("overwrite").parquet(quarantine_path)
+    pages = contenders(usable_compact(landings).distinct(), CLOSED_MONTH)
     write_archive(merge_candidates(page_candidates(explode_values(pages))), archive_path)
     return read_archive(spark, archive_path).select("series_id", "ts", "value", "tier")

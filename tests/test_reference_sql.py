@@ -29,7 +29,5 @@ def test_job_matches_reference(spark, tables, name):
     assert actual == expected, diff_summary(actual, expected)
 
 
-def test_every_job_has_a_statement():
-    names = {n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))}
-    names -= {"read_table", "new_folder"}
-    assert set(STATEMENTS) <= names
+def test_every_statement_has_a_job():
+    assert all(callable(getattr(jobs, name, None)) for name in STATEMENTS)
