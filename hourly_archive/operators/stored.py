@@ -56,13 +56,15 @@ def with_stored_fetched_at(readings: DataFrame) -> DataFrame:
     return readings.withColumn("fetched_at", timestamp_literal(STORED_FETCHED_AT))
 
 
+def real_hours(stored_hours: DataFrame) -> DataFrame:
+    """series_id and ts of each stored row with a real value (not NULL, not 9999)."""
+    real = F.col("Values").isNotNull() & (F.col("Values") != MISSING_TOKEN)
+    return stored_hours.where(real).select("series_id", F.col("Date").alias("ts"))
+
+
 def present_hours(stored_hours: DataFrame) -> DataFrame:
-    """Distinct (series_id, ts) that hold a real value (not NULL, not 9999)."""
-    return (
-        stored_hours.where(F.col("Values").isNotNull() & (F.col("Values") != MISSING_TOKEN))
-        .select("series_id", F.col("Date").alias("ts"))
-        .distinct()
-    )
+    """Distinct (series_id, ts) that hold a real value."""
+    return real_hours(stored_hours).distinct()
 
 
 def requested_rows(stored_hours: DataFrame, requests: DataFrame) -> DataFrame:
