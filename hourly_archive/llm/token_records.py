@@ -3,10 +3,11 @@
 A record is one document: the length of its data (8 bytes), a masked checksum of
 those 8 bytes (4), the data (ids of 2 bytes, or 4 for vocabularies that need it) and
 a masked checksum of the data (4); all numbers are little-endian.  The checksum is
-CRC-32, masked by rotation and an offset so that data which hold checksums stay
-safe.  The index is a Parquet table beside the files: a reader can shuffle its rows
-and fetch records in any order.  A file that the index doesn't name is left over
-from a task that was repeated.
+CRC-32C, masked by rotation and an offset so that data which hold checksums stay
+safe.  This is the framing of TFRecord files, so their readers can read these too.  The
+index is a Parquet table beside the files: a reader can shuffle its rows and fetch
+records in any order.  A file that the index doesn't name is left over from a task that
+was repeated.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 import os
 import struct
 import uuid
-import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -25,36 +25,41 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourly_archive.llm.checksums import crc32c
 from hourly_archive.llm.storage import stored
 from hourly_archive.llm.text_arrays import in_parts, with_binary
 from hourly_archive.llm.text_pieces import pieces
 from hourly_archive.sources.workspace import new_folder
 
-MASK_OFFSET = 0xA282EAD8
+MASK_OFFSET = np.uint32(0xA282EAD8)
+READ_ROWS = 256
 CACHED_PIECES = 700_000
-HEADER, CHECKSUM = struct.Struct("<QI"), struct.Struct("<I")
-RECORD_EXTRA = HEADER.size + CHECKSUM.size
+LENGTH, CHECKSUM = struct.Struct("<Q"), struct.Struct("<I")
+HEADER_BYTES = LENGTH.size + CHECKSUM.size
+RECORD_EXTRA = HEADER_BYTES + CHECKSUM.size
 INDEX = "doc_id long, shard int, file string, offset long, id_bytes int, before long, n_tokens long"
 INDEX_SCHEMA = pa.schema([("doc_id", pa.int64()), ("shard", pa.int32()), ("file", pa.string()), ("offset", pa.int64()), ("id_bytes", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64())])
 
 _encoders: dict[str, Encoder] = {}
 
 
-def masked_crc(data: bytes) -> int:
-    crc = zlib.crc32(data)
-    return ((crc >> 15 | crc << 17) + MASK_OFFSET) & 0xFFFFFFFF
+def checksums(parts: list[bytes]) -> list[bytes]:
+    """The masked checksum of each part, as it stands in a record."""
+    crc = crc32c(parts)
+    masked = (crc >> np.uint32(15) | crc << np.uint32(17)) + MASK_OFFSET
+    return [CHECKSUM.pack(m) for m in masked.tolist()]
 
 
-def framed(data: bytes) -> bytes:
-    length = struct.pack("<Q", len(data))
-    return length + CHECKSUM.pack(masked_crc(length)) + data + CHECKSUM.pack(masked_crc(data))
+def framed(data: list[bytes]) -> list[bytes]:
+    """The record of each document's data."""
+    lengths = [LENGTH.pack(len(d)) for d in data]
+    return [b"".join(parts) for parts in zip(lengths, checksums(lengths), data, checksums(data))]
 
 
-def unframed(record: memoryview) -> memoryview:
-    """The data of a record; raises ValueError if a checksum or the length is wrong."""
-    length, length_crc = HEADER.unpack_from(record)
-    data = record[HEADER.size : HEADER.size + length]
-    if masked_crc(record[:8]) != length_crc or len(data) != length or CHECKSUM.unpack_from(record, HEADER.size + length)[0] != masked_crc(data):
+def unframed(records: list[bytes]) -> list[bytes]:
+    """The data of each record; raises ValueError if a checksum or length is wrong."""
+    data = [r[HEADER_BYTES : -CHECKSUM.size] for r in records]
+    if framed(data) != records:
         raise ValueError("damaged record")
     return data
 
@@ -118,7 +123,7 @@ def write_records(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame
         with system.open_output_stream(f"{root}/{name}") as out:
             for batch in in_parts(batches):
                 data = [ids + end for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
-                out.write(b"".join(map(framed, data)))
+                out.write(b"".join(framed(data)))
                 sizes = np.array([len(d) for d in data])
                 n = sizes // encoder.dtype.itemsize
                 offsets, starts = offset + np.cumsum(sizes + RECORD_EXTRA), before + np.cumsum(n)
@@ -147,14 +152,14 @@ def read_records(index: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_name, file = None, None
-        for batch in batches:
-            found = []
+        for batch in (b.slice(i, READ_ROWS) for b in batches for i in range(0, b.num_rows, READ_ROWS)):
+            records, widths = [], batch.column("id_bytes").to_pylist()
             for name, offset, width, n in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "id_bytes", "n_tokens"))):
                 if name != open_name:
                     system, path = fs.FileSystem.from_uri(name)
                     open_name, file = name, system.open_input_file(path)
-                data = unframed(memoryview(file.read_at(n * width + RECORD_EXTRA, offset)))
-                found.append(np.frombuffer(data, f"<u{width}").astype("<u4").tobytes())
-            yield batch.append_column("ids", pa.array(found, pa.binary()))
+                records.append(file.read_at(n * width + RECORD_EXTRA, offset))
+            ids = [np.frombuffer(data, f"<u{width}").astype("<u4").tobytes() for data, width in zip(unframed(records), widths)]
+            yield batch.append_column("ids", pa.array(ids, pa.binary()))
 
     return index.mapInArrow(read, with_binary(index.schema, "ids"))

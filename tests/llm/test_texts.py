@@ -13,6 +13,7 @@ import pytest
 import xxhash
 
 from hourly_archive.llm.byte_pairs import PATTERN, decode, encode, joining_pairs, load_ranks, merged, merged_together
+from hourly_archive.llm.checksums import crc32c
 from hourly_archive.llm.mixture import mixed, repeated
 from hourly_archive.llm.passage_dedup import remove_passages
 from hourly_archive.llm.personal_data import find_personal_data, mask_personal_data
@@ -175,11 +176,28 @@ def test_token_records(docs, rows, nothing):
 
 
 def test_damaged_records_are_noticed():
-    record = framed(b"abcd")
-    assert bytes(unframed(memoryview(record))) == b"abcd"
+    other, record = framed([b"", b"abcd"])
+    assert unframed([other, record]) == [b"", b"abcd"]
     for i in range(len(record)):
         with pytest.raises(ValueError):
-            unframed(memoryview(record[:i] + bytes([record[i] ^ 1]) + record[i + 1 :]))
+            unframed([other, record[:i] + bytes([record[i] ^ 1]) + record[i + 1 :]])
+
+
+def test_checksums():
+    # The published check value, and the test vectors of RFC 3720.
+    assert crc32c([b"123456789", bytes(32), b"\xff" * 32, bytes(range(32)), b""]).tolist() == [0xE3069283, 0x8A9136AA, 0x62A8AB43, 0x46DD794E, 0]
+
+    def bit_by_bit(data: bytes) -> int:
+        state = 0xFFFFFFFF
+        for byte in data:
+            state ^= byte
+            for _ in range(8):
+                state = state >> 1 ^ (state & 1) * 0x82F63B78
+        return state ^ 0xFFFFFFFF
+
+    records = [random.Random(n).randbytes(n) for n in (*range(130), 5000)]
+    assert crc32c(records).tolist() == [bit_by_bit(r) for r in records]
+    assert not len(crc32c([]))
 
 
 def test_byte_pairs(docs, rows, nothing):
