@@ -32,6 +32,7 @@ HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32))
 SHARD_ROWS = 1024
 SAMPLE_ROWS = 100_000
 BLOCK_ROWS = 512
+TASK_SHARDS = 8
 Tree = int | tuple  # a shard, or (vantage point, distance, near side, far side)
 
 
@@ -149,8 +150,10 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         a, b = (np.concatenate(x) for x in zip(*found)) if found else (points[:0], points[:0])
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
+    # Shards are small for the work they take, so their number decides that of the tasks.
+    tasks = -(-sum(shards for _, shards in trees) // TASK_SHARDS)
     shards = prints.select("fingerprint").mapInArrow(dealt, "tree int, shard int, fingerprint long")
-    return shards.groupBy("tree", "shard").applyInArrow(linked, "a long, b long")
+    return shards.repartition(tasks, "tree", "shard").groupBy("tree", "shard").applyInArrow(linked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
