@@ -60,9 +60,9 @@ def _usable(spark: SparkSession, folder: str) -> DataFrame:
     return pages.usable_compact(refresh.parsed_once(spark, _pages(spark, folder))).distinct()
 
 
-def _upserted(spark: SparkSession, folder: str) -> DataFrame:
-    newer = merge.contenders(_usable(spark, folder), merge.CLOSED_MONTH)
-    return merge.upsert_stored_hours(_stored(spark, folder), pages.explode_values(newer))
+def _newer(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of the landed pages that can change a stored hour."""
+    return pages.explode_values(merge.contenders(_usable(spark, folder), merge.CLOSED_MONTH))
 
 
 # Requests and calendar ------------------------------------------------------
@@ -264,12 +264,12 @@ def union_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     """All usable page readings merged into the stored readings."""
-    return _upserted(spark, folder)
+    return merge.upsert_stored_hours(_stored(spark, folder), _newer(spark, folder))
 
 
 def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What applying all landed pages changes in the stored archive."""
-    return merge.archive_changes(_clean(spark, folder), _upserted(spark, folder))
+    return merge.archive_changes(_stored(spark, folder), _newer(spark, folder))
 
 
 # Ranges ---------------------------------------------------------------------

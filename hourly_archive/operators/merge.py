@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourly_archive.functions.calendar import month_start
-from hourly_archive.functions.ordering import newest_load_key
+from hourly_archive.functions.ordering import best_tier_key, newest_load_key
 from hourly_archive.operators.stored import stored_candidates
 
 
@@ -109,22 +109,28 @@ def union_series(stored: DataFrame, parsed: DataFrame) -> DataFrame:
     return stored.select(*cols).unionByName(parsed.where(F.col("value").isNotNull()).select(*cols))
 
 
-def archive_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Hour-by-hour difference of two archives: series_id, ts, old_value,
-    old_tier, new_value, new_tier, change ('added', 'removed', 'changed')."""
-    before = old.select("series_id", "ts", F.col("value").alias("old_value"), F.col("tier").alias("old_tier"))
-    after = new.select("series_id", "ts", F.col("value").alias("new_value"), F.col("tier").alias("new_tier"))
-    both = before.join(after, ["series_id", "ts"], "full_outer")
-    in_old = F.col("old_value").isNotNull()
-    in_new = F.col("new_value").isNotNull()
+def archive_changes(stored_hours: DataFrame, page_readings: DataFrame) -> DataFrame:
+    """What merging page readings changes in the stored archive, hour by hour:
+    series_id, ts, old_value, old_tier, new_value, new_tier, change ('added',
+    'removed', 'changed').  One aggregate finds the winner before and after."""
+    held = stored_candidates(stored_hours).withColumn("held", F.lit(True))
+    rows = held.unionByName(page_candidates(page_readings).withColumn("held", F.lit(False)))
+    best = rows.groupBy("series_id", "ts").agg(
+        F.max(F.when(F.col("held"), best_tier_key())).alias("old"), F.max(newest_load_key()).alias("new")
+    )
+    in_old, in_new = F.col("old.value").isNotNull(), F.col("new.value").isNotNull()
+    same = F.col("old.value").eqNullSafe(F.col("new.value")) & F.col("old.tier").eqNullSafe(F.col("new.tier"))
     change = (
         F.when(in_old & ~in_new, F.lit("removed"))
         .when(~in_old & in_new, F.lit("added"))
-        .when(
-            ~(F.col("old_value").eqNullSafe(F.col("new_value")) & F.col("old_tier").eqNullSafe(F.col("new_tier"))),
-            F.lit("changed"),
-        )
+        .when(in_old & in_new & ~same, F.lit("changed"))
     )
-    return both.select(
-        "series_id", "ts", "old_value", "old_tier", "new_value", "new_tier", change.alias("change")
+    return best.select(
+        "series_id",
+        "ts",
+        F.col("old.value").alias("old_value"),
+        F.when(in_old, F.col("old.tier")).alias("old_tier"),
+        F.col("new.value").alias("new_value"),
+        F.when(in_new, F.col("new.tier")).alias("new_tier"),
+        change.alias("change"),
     ).where(F.col("change").isNotNull())
