@@ -22,7 +22,8 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are the first of their near-duplicates, and those without an id."""
+    """Documents that are the first of their near-duplicates, and those without an id.
+    Rows with equal ids stay or go together."""
     copies = near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id > component_id")
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
