@@ -54,7 +54,7 @@ class Phrases:
         doc = np.searchsorted(self.texts.end, self.at, side="right")
         self.start = np.maximum(self.texts.start[doc], self.at - (length - TRIGGER_BYTES))
         self.end = np.minimum(self.texts.end[doc], self.at + length)
-        content = self.texts.hashes(self.start, self.end).astype(np.uint32)
+        content = self.texts.hashes(self.start, self.end)
         self.doc = order[doc]
         by_phrase = np.lexsort((self.doc, content, trigger))
         new = first_of_run(trigger[by_phrase], content[by_phrase])

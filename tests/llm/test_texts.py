@@ -77,6 +77,12 @@ def test_remove_repeats(docs, rows, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_many_continuations_of_a_passage_stay(spark):
+    # Among so many different texts some pairs agree in half of the bits of any hash.
+    docs = spark.range(250_000).selectExpr("id AS doc_id", "concat('a passage that many texts share; n. ', lpad(id, 14, '0')) AS text")
+    assert remove_repeats(docs).where("size(removed) > 0").count() == 0
+
+
 def test_remove_passages(docs, rows, nothing):
     gone = covered_later(rows, bytes.split, 13)
     found = {r.doc_id: r.kept for r in remove_passages(docs).collect()}
