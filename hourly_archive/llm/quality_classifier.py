@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourly_archive.llm.storage import stored
 from hourly_archive.llm.text_arrays import in_parts, text_bytes
 
 SAMPLE_ROWS = 40_000
@@ -95,19 +96,23 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def learn(docs: DataFrame, labels: DataFrame, seed: int = 42) -> Model | None:
-    """Fits a model on a sample of about SAMPLE_ROWS of `docs` (doc_id, text), in which
-    texts that `labels` (doc_id, quality) marks 1 are the trusted ones and all are the
-    unlabelled ones.  The class prior is estimated as the share of 1 among the labels of
-    the sample.  None if the sample has no trusted text."""
-    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
+    """Fits a model on `docs` (doc_id, text).  Texts that `labels` (doc_id, quality) marks
+    1 are the trusted ones, and all are the unlabelled ones; about SAMPLE_ROWS of each are
+    drawn, apart from each other, so that few labels all count in a large corpus.  The
+    class prior is estimated as the share of 1 among all labels of `docs`.  None if `docs`
+    has no trusted text."""
     labels = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = docs.select("doc_id", "text").sample(share, seed=seed).join(labels, "doc_id", "left").select("quality", "text")
-    rows = measured(sample).toPandas()
-    x = np.array(rows["measures"].tolist()).reshape(-1, N_MEASURES)
-    good = (rows["quality"] == 1).to_numpy()
-    if not good.any():
+    labels = stored(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    n_labels, n_good = labels.agg(F.count("*"), F.count_if(F.col("quality") == 1)).first()
+    if not n_good:
         return None
-    return fitted(x[good], x, prior=good.sum() / rows["quality"].notna().sum())
+    place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 32))
+    trusted = labels.where((F.col("quality") == 1) & (place < SAMPLE_ROWS / n_good * 2**32)).select("doc_id", F.lit(True).alias("trusted"))
+    drawn = F.rand(seed) < SAMPLE_ROWS / docs.count()
+    sample = docs.select("doc_id", "text", drawn.alias("drawn")).join(F.broadcast(trusted), "doc_id", "left")
+    rows = measured(sample.where("drawn OR trusted").select("drawn", "trusted", "text")).toPandas()
+    x = np.array(rows["measures"].tolist()).reshape(-1, N_MEASURES)
+    return fitted(x[rows["trusted"].notna()], x[rows["drawn"]], prior=n_good / n_labels)
 
 
 def chances(texts: pa.Array, model: Model | None) -> np.ndarray:

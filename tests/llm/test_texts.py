@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from hourly_archive.llm import quality_classifier
 from hourly_archive.llm.byte_pairs import PATTERN, decode, encode, joining_pairs, load_ranks, merged, merged_together
 from hourly_archive.llm.checksums import crc32c
 from hourly_archive.llm.mixture import mixed, repeated
@@ -253,6 +254,16 @@ def test_classifier_on_held_out_texts(spark, nothing):
     assert learn(nothing, labels) is None and scored(nothing, None).count() == 0
 
 
+def test_classifier_uses_all_of_few_labels(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "SAMPLE_ROWS", 300)
+    text = "concat_ws(' ', transform(sequence(1, 20 + id % 9), i -> concat(substr(md5(string(id * i)), 1, 5), if(id % 3 = 0, '$$$', ''))))"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text")
+    labels = spark.range(30).selectExpr("id AS doc_id", "int(id % 3 > 0) AS quality")
+    model = learn(docs, labels)
+    wrong = scored(docs, model).where("(score >= 0.7) != (doc_id % 3 > 0)").count()
+    assert model and wrong < 1500
+
+
 def test_words_merged_together_are_as_merged_alone():
     ranks = {bytes([b]): b for b in range(256)} | {t: 256 + i for i, t in enumerate([b"aa", b"ab", b"aab", b"aaaa", b"ba", b"bab"])}
     rng = random.Random(3)
