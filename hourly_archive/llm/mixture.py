@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hourly_archive.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]*"
 SLOTS = 4096
 BROADCAST_SOURCES = 100_000
 
@@ -115,12 +116,12 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: f
 
 def repeated(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = 42) -> DataFrame:
     """The mix itself: the rows of `docs`, each as often as `mixed` says.  A copy that is
-    shorter than its document has its first words, joined by one space."""
+    shorter than its document is its text up to the end of a word, white space included."""
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
     mix = counted(docs.select("doc_id", "source", "text", others), weights, max_epochs, seed)
     in_full = F.col("part") >= F.greatest("size", F.lit(1))
     copies = F.array_repeat("text", (F.col("whole") + in_full.cast("long")).cast("int"))
-    first_words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("part").cast("int"))
-    shorter = F.concat(copies, F.array(F.array_join(first_words, " ")))
+    first_words = F.slice(F.regexp_extract_all("text", F.lit(SPACE + WORD), F.lit(0)), F.lit(1), F.col("part").cast("int"))
+    shorter = F.concat(copies, F.array(F.array_join(first_words, "")))
     copies = F.when((F.col("part") > 0) & ~in_full, shorter).otherwise(copies)
     return mix.select("others", F.explode(copies).alias("text")).select(*(c if c == "text" else f"others.{c}" for c in docs.columns))

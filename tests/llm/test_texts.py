@@ -162,6 +162,13 @@ def test_mixture(docs, rows, nothing):
     assert mixed(nothing).count() == 0
 
 
+def test_a_shortened_copy_keeps_its_white_space(spark):
+    text = "\n" + "one  two\n\tthree\n" * 30
+    docs = spark.createDataFrame([(1, text, "a"), (2, text, "b")], "doc_id long, text string, source string")
+    copies = [r.text for r in repeated(docs).collect()]
+    assert any(c != text for c in copies) and all(text.startswith(c) for c in copies)
+
+
 def test_small_sources_are_clamped(spark):
     docs = spark.createDataFrame([(1, "w " * 10, "a"), (2, "w " * 90, "b"), (3, "w " * 100, "c")], "doc_id long, text string, source string")
     assert {r.source: r.target for r in mixed(docs).collect()} == {"a": 30.0, "b": pytest.approx(340 / 3), "c": pytest.approx(170 / 3)}
