@@ -15,11 +15,28 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourly_archive.operators import coverage, merge, pages, recent, requests, statistics, stored, tiers, worklist
+from hourly_archive.operators import (
+    charts,
+    coverage,
+    merge,
+    pages,
+    recent,
+    replay,
+    requests,
+    revisions,
+    statistics,
+    stored,
+    tier_history as tier_moves,
+    tiers,
+    worklist,
+    yearly_text,
+)
 from hourly_archive.plans import refresh
 from hourly_archive.sources import archive, text_files
 from hourly_archive.sources.tables import read_table
 from hourly_archive.sources.workspace import new_folder, stored_once
+from hourly_archive.streaming import alerts
+from hourly_archive.streaming import coverage as coverage_stream
 from hourly_archive.streaming import jobs as streams
 
 # Newest landing of the published table snapshot; the open month is its month.
@@ -240,6 +257,18 @@ def write_year_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read_archive(spark, path).select("series_id", "ts", "value", "tier", "year")
 
 
+def import_flat_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One archive, partitioned by year, from the flat yearly files of many machines.
+    Lines that break the format are quarantined next to it with file and line number."""
+    out = new_folder(spark, "flat-import")
+    lines = yearly_text.file_lines(read_table(spark, folder, "yearly_files"))
+    yearly_text.rejected_lines(lines).write.parquet(f"{out}/rejected_lines")
+    readings = stored.with_stored_fetched_at(yearly_text.newest_lines(lines))
+    archive.write_archive(readings, f"{out}/archive", "file_id")
+    columns = ["series_id", "ts", "value", "tier", "file_id"]
+    return archive.read_columns(spark, f"{out}/archive", readings.select(*columns).schema)
+
+
 def stored_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored hours held in more than one version."""
     return stored.stored_conflicts(_stored(spark, folder))
@@ -295,6 +324,21 @@ def range_chart_extent(spark: SparkSession, folder: str) -> DataFrame:
     return stored.chart_extent(range_chart_data(spark, folder))
 
 
+def range_chart_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's chart data reduced to the points that a chart can show."""
+    return charts.range_chart_points(_requested(spark, folder), _valid(spark, folder))
+
+
+def replay_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid request answered with the values known when it was made."""
+    asked = requests.valid_requests(read_table(spark, folder, "range_requests"), "requested_at")
+    months = stored_once(requests.monthly_spine(asked).select("series_id", "month").distinct())
+    landed = refresh.stored_parse(spark, refresh.listed_landings(_pages(spark, folder), months))
+    held = stored.stored_candidates(stored.requested_rows(_stored(spark, folder), asked)).distinct()
+    read = merge.page_candidates(pages.explode_values(pages.usable_compact(landed).distinct()))
+    return replay.replay_requests(replay.hour_versions(held.unionByName(read)), asked)
+
+
 def storm_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive stored hours at or below the storm line, per series."""
     return stored.storm_periods(_clean(spark, folder))
@@ -306,8 +350,24 @@ def period_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Hours whose value changed between landed revisions of one tier."""
-    return statistics.page_revision_changes(pages.page_readings(_pages(spark, folder)))
+    """Hours whose value changed between landed revisions of one tier.  How many hours
+    changed in each series and month is written next to them."""
+    out = new_folder(spark, "revision-changes")
+    revisions.page_revision_changes(_usable(spark, folder)).write.parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    revisions.changed_hours(changes).write.parquet(f"{out}/changed_hours")
+    return changes
+
+
+def landing_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours that each landed page decides in an archive rebuilt from all pages, and
+    whether the page can be deleted."""
+    return revisions.landing_retention(stored_once(_usable(spark, folder)))
+
+
+def tier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far real-time and provisional values lie from the better data that replace them."""
+    return revisions.tier_accuracy(pages.explode_values(_usable(spark, folder)))
 
 
 def monthly_tier_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,10 +382,9 @@ def scan_archive(spark: SparkSession, folder: str, path: str | None = None) -> D
     if path is None:
         path = new_folder(spark, "archive")
         archive.write_archive(stored.with_stored_fetched_at(_clean(spark, folder)), path)
-    years = requests.touched_years(_valid(spark, folder))
-    wanted = sorted(r[0] for r in years.select("year").distinct().collect())
-    readings = archive.read_archive(spark, path, wanted)
-    return years.hint("merge").join(readings, ["series_id", "year"]).select("request_id", "series_id", "ts", "value", "tier")
+    asked = _valid(spark, folder)
+    readings = archive.read_archive(spark, path, requests.requested_years(asked))
+    return requests.touched_years(asked).hint("merge").join(readings, ["series_id", "year"]).select("request_id", "series_id", "ts", "value", "tier")
 
 
 # Coverage -------------------------------------------------------------------
@@ -380,6 +439,11 @@ def tier_catalog_io(spark: SparkSession, folder: str) -> DataFrame:
     return tiers.catalog_from_text(text_files.read_catalog(spark, out))
 
 
+def tier_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each month of each series moved between real-time, provisional and final data."""
+    return tier_moves.tier_history(_index_pages(spark, folder))
+
+
 def catalog_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Series whose stored catalog differs from the newest index pages."""
     return tiers.catalog_drift(
@@ -432,8 +496,8 @@ def page_urls(spark: SparkSession, folder: str, as_of: _dt.datetime = SNAPSHOT_A
 def unlanded_worklist(spark: SparkSession, folder: str, as_of: _dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
     """Work-list months with no usable page of the routed tier landed yet."""
     work = stored_once(refresh_worklist(spark, folder, as_of).select("series_id", "month", "tier", "url"))
-    landed = refresh.pages_for_worklist(_pages(spark, folder), work, as_of)
-    return worklist.unlanded(work, pages.usable_pages(landed), as_of)
+    landed = refresh.listed_landings(_pages(spark, folder), work.select("series_id", "month", "tier"), as_of)
+    return worklist.unlanded(work, pages.usable_compact(landed), as_of)
 
 
 def refresh_and_read(spark: SparkSession, folder: str, as_of: _dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
@@ -489,3 +553,21 @@ def stream_open_month_latest(spark: SparkSession, folder: str, as_of: _dt.dateti
     return streams.stream_open_month_latest(
         spark, folder, f"{out}/chosen", f"{out}/checkpoint", recent.open_month(as_of), file_glob=PAGES_GLOB
     )
+
+
+def stream_storm_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for storm hours on real-time pages, raised and followed as pages stream in."""
+    out = new_folder(spark, "storm-alerts")
+    return alerts.stream_storm_alerts(spark, folder, f"{out}/alerts", f"{out}/checkpoint", file_glob=PAGES_GLOB)
+
+
+def stream_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours that the archive holds, recorded while pages stream into it.  Missing
+    months of all requests are then reported from that record alone, next to it."""
+    out = new_folder(spark, "stream-coverage")
+    archive.write_archive(stored.with_stored_fetched_at(_clean(spark, folder)), f"{out}/archive")
+    record = coverage_stream.stream_coverage(
+        spark, folder, f"{out}/archive", f"{out}/record", f"{out}/quarantine", f"{out}/checkpoint", file_glob=PAGES_GLOB
+    )
+    coverage.missing_by_record(record, _valid(spark, folder)).write.parquet(f"{out}/missing_months")
+    return record

@@ -2,7 +2,7 @@ WITH refresh_series AS (
     SELECT series_id,
            min(start_month) FILTER (WHERE tier = 'F') AS f_start, max(end_month) FILTER (WHERE tier = 'F') AS f_end,
            min(start_month) FILTER (WHERE tier = 'P') AS p_start, max(end_month) FILTER (WHERE tier = 'P') AS p_end,
-           min(start_month) FILTER (WHERE tier = 'RT') AS rt_start, max(end_month) FILTER (WHERE tier = 'RT') AS rt_end,
+           min(start_month) FILTER (WHERE tier = 'RT') AS rt_start,
            max(end_month) AS last_month
     FROM intervals GROUP BY series_id
 ),
@@ -27,8 +27,9 @@ routed AS (
     SELECT l.series_id, l.month,
            CASE WHEN l.month BETWEEN c.f_start AND c.f_end THEN 'F'
                 WHEN l.month BETWEEN c.p_start AND c.p_end THEN 'P'
-                WHEN l.month BETWEEN c.rt_start AND c.rt_end THEN 'RT'
-                WHEN c.last_month IS NULL OR l.month > c.last_month THEN 'RT' END AS tier
+                WHEN c.rt_start IS NULL THEN CASE WHEN c.last_month IS NULL OR l.month > c.last_month THEN 'RT' END
+                WHEN l.month >= c.rt_start THEN 'RT'
+                WHEN l.month > least(c.f_end, c.p_end) THEN 'P' END AS tier
     FROM to_load l LEFT JOIN refresh_series c ON c.series_id = l.series_id
 ),
 loaded AS (

@@ -24,16 +24,16 @@ from hourly_archive.functions.calendar import (
 from hourly_archive.functions.dates import parse_request_date
 
 
-def validate_requests(range_requests: DataFrame) -> DataFrame:
+def validate_requests(range_requests: DataFrame, *keep: str) -> DataFrame:
     """Typed dates or a rejection reason per request.
 
-    Columns: request_id, series_id, start_date, end_date, error ('bad_start',
-    'bad_end', 'reversed' or NULL).  Unknown series are not an error.
+    Columns: request_id, series_id, start_date, end_date, those to ``keep``, error
+    ('bad_start', 'bad_end', 'reversed' or NULL).  Unknown series are not an error.
     """
     start = parse_request_date(F.col("starttime"))
     end = parse_request_date(F.col("endtime"))
     checked = range_requests.select(
-        "request_id", "series_id", start.alias("start_date"), end.alias("end_date")
+        "request_id", "series_id", start.alias("start_date"), end.alias("end_date"), *keep
     )
     error = (
         F.when(F.col("start_date").isNull(), F.lit("bad_start"))
@@ -43,12 +43,13 @@ def validate_requests(range_requests: DataFrame) -> DataFrame:
     return checked.withColumn("error", error)
 
 
-def valid_requests(range_requests: DataFrame) -> DataFrame:
-    """Requests that passed validation: request_id, series_id, start_date, end_date."""
+def valid_requests(range_requests: DataFrame, *keep: str) -> DataFrame:
+    """Requests that passed validation: request_id, series_id, start_date, end_date
+    and the columns to ``keep``."""
     return (
-        validate_requests(range_requests)
+        validate_requests(range_requests, *keep)
         .where(F.col("error").isNull())
-        .select("request_id", "series_id", "start_date", "end_date")
+        .select("request_id", "series_id", "start_date", "end_date", *keep)
     )
 
 
@@ -104,6 +105,12 @@ def touched_years(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_years(requests: DataFrame) -> list[int]:
+    """The years that any request touches, to prune the archive scan.  The calendar
+    bounds the list, not the data."""
+    return sorted(r[0] for r in touched_years(requests).select("year").distinct().collect())
+
+
 def calendar_fields(months: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Calendar facts per distinct month: days_in_month, previous_month,
     month_key ('YYYY-MM'), is_open (the month of ``as_of``), is_future."""

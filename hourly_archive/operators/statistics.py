@@ -1,12 +1,10 @@
-"""Summaries of readings over time: calendar periods, and how values move between
-revisions of a page."""
+"""Summaries of readings over calendar periods."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourly_archive.functions.calendar import month_start
 from hourly_archive.model import STORM_THRESHOLD
 
 LEVELS = {"day": "INTERVAL 1 DAY", "month": "INTERVAL 1 MONTH", "year": "INTERVAL 1 YEAR"}
@@ -49,23 +47,3 @@ def period_statistics(readings: DataFrame, threshold: int = STORM_THRESHOLD) ->
         "storm_hours",
     )
 
-
-def page_revision_changes(readings: DataFrame) -> DataFrame:
-    """Hours whose value differs from that of the revision before, within one tier.
-
-    The revisions of an hour are the pages that give it a value, by landing time and
-    then page_id.  Columns: series_id, month, tier, ts, page_id, fetched_at,
-    previous_page_id, old_value, new_value."""
-    order = Window.partitionBy("series_id", "tier", "ts").orderBy("fetched_at", "page_id")
-    revisions = readings.where(F.col("value").isNotNull()).select(
-        "series_id",
-        month_start(F.col("ts")).alias("month"),
-        "tier",
-        "ts",
-        "page_id",
-        "fetched_at",
-        F.lag("page_id").over(order).alias("previous_page_id"),
-        F.lag("value").over(order).alias("old_value"),
-        F.col("value").alias("new_value"),
-    )
-    return revisions.where(F.col("old_value") != F.col("new_value"))

@@ -110,15 +110,21 @@ def _with_month(readings: DataFrame) -> DataFrame:
     return readings.withColumn("month", month_start(F.col("ts")))
 
 
-def slice_range(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Readings of each request's series from its start day 00:00 through its
-    end day 23:00.  Columns: request_id, series_id, ts, value, tier."""
-    spine = monthly_spine(requests).select("request_id", "series_id", "month", "first_day", "last_day")
+def readings_of_months(readings: DataFrame, spine: DataFrame) -> DataFrame:
+    """Readings between first_day 00:00 and last_day 23:00 of each row of a monthly
+    spine, with the columns of both."""
     joined = spine.hint("merge").join(_with_month(readings), ["series_id", "month"])
     in_range = (F.col("ts") >= F.col("first_day").cast("timestamp_ntz")) & (
         F.col("ts") < F.date_add("last_day", 1).cast("timestamp_ntz")
     )
-    return joined.where(in_range).select("request_id", "series_id", "ts", "value", "tier")
+    return joined.where(in_range)
+
+
+def slice_range(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Readings of each request's series from its start day 00:00 through its
+    end day 23:00.  Columns: request_id, series_id, ts, value, tier."""
+    spine = monthly_spine(requests).select("request_id", "series_id", "month", "first_day", "last_day")
+    return readings_of_months(readings, spine).select("request_id", "series_id", "ts", "value", "tier")
 
 
 def range_read_with_gaps(readings: DataFrame, requests: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ broadcasts them after measuring their size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,6 +167,23 @@ def month_tier(month: Column) -> Column:
     )
 
 
+def refresh_tier(month: Column) -> Column:
+    """Routing of a month where the catalog also knows when the RT tier starts.
+
+    F and P keep their intervals.  Of the other months of a series with an RT interval,
+    those from its start on load from RT, which has no end; earlier ones that follow the
+    end of F or P load from P, whose pages appear before its index lists them.  A series
+    without an RT interval is routed as by ``month_tier``."""
+    after_better = (month > F.col("f_end")) | (month > F.col("p_end"))
+    return (
+        F.when(F.col("rt_start").isNull(), month_tier(month))
+        .when(_inside(month, "f_start", "f_end"), F.lit("F"))
+        .when(_inside(month, "p_start", "p_end"), F.lit("P"))
+        .when(month >= F.col("rt_start"), F.lit("RT"))
+        .when(after_better, F.lit("P"))
+    )
+
+
 def expected_tier(month: Column) -> Column:
     """The tier a stored month must hold when it lies in the F or P interval."""
     return F.when(_inside(month, "f_start", "f_end"), F.lit("F")).when(
@@ -172,11 +191,14 @@ def expected_tier(month: Column) -> Column:
     )
 
 
-def route_months(months: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Adds ``tier`` to rows with series_id and month, routed by month."""
+def route_months(
+    months: DataFrame, catalog: DataFrame, tier_of: Callable[[Column], Column] = month_tier
+) -> DataFrame:
+    """Adds ``tier`` to rows with series_id and month, routed by month.  ``tier_of``
+    gives the tier of a month from the columns of ``catalog_per_series``."""
     per_series = catalog_per_series(catalog)
     return months.join(per_series, "series_id", "left").select(
-        *months.columns, month_tier(F.col("month")).alias("tier")
+        *months.columns, tier_of(F.col("month")).alias("tier")
     )
 
 

@@ -9,16 +9,17 @@ the catalog cannot route (before the first tier, or in a hole) are left out.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourly_archive.functions.calendar import timestamp_literal
 from hourly_archive.functions.urls import page_url
 from hourly_archive.operators.coverage import missing_months
 from hourly_archive.operators.recent import open_month
-from hourly_archive.operators.tiers import route_months, stale_series_months
-from hourly_archive.operators.requests import monthly_spine
+from hourly_archive.operators.stored import requested_rows
+from hourly_archive.operators.tiers import month_tier, route_months, stale_series_months
 
 
 def worklist_months(
@@ -27,23 +28,21 @@ def worklist_months(
     requests: DataFrame,
     as_of: _dt.datetime,
     staleness_catalog: DataFrame | None = None,
+    tier_of: Callable[[Column], Column] = month_tier,
 ) -> DataFrame:
     """Months to reload with their tier and sorted reasons.
 
     ``catalog`` (typed: series_id, tier, start_month, end_month) routes the
-    months; staleness is judged against ``staleness_catalog`` when given,
-    else against ``catalog``.  Columns: series_id, month, tier, reasons.
+    months by the rule ``tier_of``; staleness is judged against ``staleness_catalog``
+    when given, else against ``catalog``.  Columns: series_id, month, tier, reasons.
     """
     current = F.lit(open_month(as_of))
     missing = missing_months(stored_hours, requests).select(
         "series_id", "month", F.lit("missing").alias("reason")
     )
-    requested = monthly_spine(requests).select("series_id", "month").distinct()
-    stale = (
-        stale_series_months(stored_hours, staleness_catalog if staleness_catalog is not None else catalog)
-        .join(requested, ["series_id", "month"], "left_semi")
-        .select("series_id", "month", F.lit("stale").alias("reason"))
-    )
+    stale = stale_series_months(
+        requested_rows(stored_hours, requests), staleness_catalog if staleness_catalog is not None else catalog
+    ).select("series_id", "month", F.lit("stale").alias("reason"))
     opened = (
         requests.where(F.col("end_date") >= current)
         .select("series_id")
@@ -57,7 +56,7 @@ def worklist_months(
         .groupBy("series_id", "month")
         .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
     )
-    return route_months(reasons, catalog).where(F.col("tier").isNotNull())
+    return route_months(reasons, catalog, tier_of).where(F.col("tier").isNotNull())
 
 
 def refresh_worklist(

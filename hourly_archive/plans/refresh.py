@@ -22,13 +22,17 @@ from hourly_archive.functions.calendar import timestamp_literal
 from hourly_archive.functions.urls import month_from_url, tier_from_url
 from hourly_archive.operators.merge import CLOSED_MONTH, contenders, merge_candidates, page_candidates
 from hourly_archive.operators.pages import explode_values, parse_landings, rejected, unfit_landing, usable_compact
-from hourly_archive.operators.requests import validate_requests
+from hourly_archive.operators.requests import requested_years, validate_requests
 from hourly_archive.operators.stored import slice_range, stored_candidates
-from hourly_archive.operators.tiers import catalog_as_text, tier_intervals
+from hourly_archive.operators.tiers import catalog_as_text, refresh_tier, tier_intervals
 from hourly_archive.operators.worklist import worklist_months
 from hourly_archive.sources.archive import merge_into_archive, read_archive, touched_years, write_archive
 from hourly_archive.sources.text_files import write_catalog
-from hourly_archive.sources.workspace import new_folder
+from hourly_archive.sources.workspace import new_folder, stored_once
+
+
+#: Longest work list that is sent to every executor, some 20 MB.
+BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -57,21 +61,30 @@ def import_stored_hours(stored_hours: DataFrame, archive_path: str) -> None:
     write_archive(merged.where(F.col("value").isNotNull()), archive_path)
 
 
-def parsed_once(spark: SparkSession, month_pages: DataFrame, path: str | None = None) -> DataFrame:
-    """Parses pages once into compact rows without html, stored as Parquet in a new
-    folder (``path``, else one below the shared checkpoint folder).  Later steps read
-    the columns they need instead of parsing the pages again."""
-    path = path or new_folder(spark, "parsed-pages")
-    compact = parse_landings(month_pages).select(
+def compact_landings(month_pages: DataFrame) -> DataFrame:
+    """Parsed landings without html: what later steps need of each page."""
+    return parse_landings(month_pages).select(
         "page_id", "series_id", "tier", "month", "fetched_at", "reason", "usable_lines"
     )
+
+
+def parsed_once(spark: SparkSession, month_pages: DataFrame, path: str | None = None) -> DataFrame:
+    """Parses pages once into compact rows, stored as Parquet in a new folder
+    (``path``, else one below the shared checkpoint folder).  Later steps read the
+    columns they need instead of parsing the pages again."""
+    return stored_parse(spark, compact_landings(month_pages), path)
+
+
+def stored_parse(spark: SparkSession, compact: DataFrame, path: str | None = None) -> DataFrame:
+    """Writes the rows of ``compact_landings`` and reads them back."""
+    path = path or new_folder(spark, "parsed-pages")
     compact.write.parquet(path)
     return spark.read.schema(compact.schema).parquet(path)
 
 
-def addressed_pages(month_pages: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Pages landed by ``as_of`` with the tier and month that their url names."""
-    return month_pages.where(F.col("fetched_at") <= timestamp_literal(as_of)).withColumns(
+def addressed(month_pages: DataFrame) -> DataFrame:
+    """Pages with the tier and month that their url names."""
+    return month_pages.withColumns(
         {
             "tier": tier_from_url(F.col("url")),
             "month": month_from_url(F.col("url"), F.col("fetched_at")),
@@ -79,20 +92,30 @@ def addressed_pages(month_pages: DataFrame, as_of: _dt.datetime) -> DataFrame:
     )
 
 
-def pages_for_worklist(month_pages: DataFrame, work: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Landed pages of the listed (series, month, tier), landed by ``as_of``.
-
-    The series, tier and month come from the url alone, so pages of months
-    that are not reloaded are never parsed; the work list is the small side
-    of the semi join."""
-    listed = addressed_pages(month_pages, as_of).join(work, ["series_id", "month", "tier"], "left_semi")
-    return listed.select(*month_pages.columns)
+def listed_landings(
+    month_pages: DataFrame, listed: DataFrame, as_of: _dt.datetime | None = None, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Parsed landings whose series_id and month, and tier if ``listed`` has one, are
+    listed, landed by ``as_of`` if given.
+
+    Html never crosses a shuffle.  A list of up to ``broadcast_rows`` rows goes to every
+    executor, where the series, tier and month that a url names decide whether its page
+    is parsed at all.  A longer list names most months anyway: then every page is parsed,
+    and only its compact row meets the list.  The list is counted first, so store it before."""
+    keys = listed.columns
+    landed = month_pages if as_of is None else month_pages.where(F.col("fetched_at") <= timestamp_literal(as_of))
+    if listed.count() > broadcast_rows:
+        compact = compact_landings(landed)
+        return compact.join(listed.hint("merge"), keys, "left_semi").select(*compact.columns)
+    wanted = addressed(landed).join(F.broadcast(listed), keys, "left_semi")
+    return compact_landings(wanted.select(*month_pages.columns))
 
 
 def unfit_pages(month_pages: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Pages landed by ``as_of`` that are unusable by url, status or lack of a body,
     with the reason.  Needs no parsing."""
-    reasons = addressed_pages(month_pages, as_of).withColumn("reason", unfit_landing())
+    landed = month_pages.where(F.col("fetched_at") <= timestamp_literal(as_of))
+    reasons = addressed(landed).withColumn("reason", unfit_landing())
     return reasons.where(F.col("reason").isNotNull()).select("page_id", "series_id", "fetched_at", "reason")
 
 
@@ -117,7 +140,8 @@ def refresh_and_read(
 
     if stored_hours is not None:
         import_stored_hours(stored_hours, paths.archive)
-    archived = read_archive(spark, paths.archive)
+    years = requested_years(requests)
+    archived = read_archive(spark, paths.archive, years)
     stored_view = archived.select(
         "series_id", F.col("ts").alias("Date"), F.col("value").cast("double").alias("Values"),
         F.col("tier").alias("datatype"),
@@ -134,15 +158,16 @@ def refresh_and_read(
         requests,
         as_of,
         staleness_catalog=intervals.where(F.col("tier").isin("F", "P")),
+        tier_of=refresh_tier,
     ).select("series_id", "month", "tier")
 
-    landings = parsed_once(spark, pages_for_worklist(month_pages, work, as_of))
+    landings = stored_parse(spark, listed_landings(month_pages, stored_once(work), as_of))
     rejects = rejected(landings).unionByName(unfit_pages(month_pages, as_of)).distinct()
     rejects.write.mode("overwrite").parquet(paths.quarantine)
     pages = contenders(usable_compact(landings).distinct(), CLOSED_MONTH)
     merge_into_archive(spark, paths.archive, page_candidates(explode_values(pages)), touched_years(pages, "month"))
 
-    return slice_range(read_archive(spark, paths.archive), requests)
+    return slice_range(read_archive(spark, paths.archive, years), requests)
 
 
 def rebuild_archive(

@@ -11,6 +11,7 @@ TABLES = (
     "stored_hours",
     "range_requests",
     "series_registry",
+    "yearly_files",
 )
 
 

@@ -15,6 +15,7 @@ TABLES = (
     "stored_hours",
     "range_requests",
     "series_registry",
+    "yearly_files",
 )
 
 

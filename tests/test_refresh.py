@@ -67,3 +67,48 @@ def test_complete_pages_leave_only_the_open_month(spark, scratch):
     valid = request_ops.valid_requests(range_requests)
     left = worklist_months(stored_view, tiers.tier_intervals(index), valid, AS_OF).collect()
     assert [(r["month"], r["tier"], tuple(r["reasons"])) for r in left] == [(dt.date(2026, 6, 1), "RT", ("missing", "open"))]
+
+
+def _index(tier: str, year: int, months: range) -> str:
+    cells = "".join(f"<td>{m if m in months else ''}</td>" for m in range(1, 13))
+    return f"<table><tr><td>{year}</td><td></td>{cells}</tr></table>"
+
+
+def test_months_between_final_and_real_time_data_load_from_provisional_pages(spark, scratch):
+    """F ends in February and RT starts in June, so March to May load from P pages."""
+    landed_at = dt.datetime(2024, 8, 1)
+    page = lambda i, tier, month, value: (i, "S", page_url(tier, f"2024{month:02}"), 200, month_page_html(2024, month, lambda d, h: value), landed_at)
+    pages = pages_frame(spark, [
+        page(1, "F", 2, -2), page(2, "P", 2, -20), page(3, "P", 3, -3), page(4, "RT", 3, -30),
+        page(5, "P", 5, -5), page(6, "RT", 6, -6), page(7, "RT", 8, -8), page(8, "P", 1, -1),
+    ])
+    indexes = [(1, "S", "F", "u", _index("F", 2024, range(2, 3)), landed_at), (2, "S", "RT", "u", _index("RT", 2024, range(6, 8)), landed_at)]
+    asked = spark.createDataFrame([(1, "S", "2024-01-01", "2024-08-31", AS_OF)], REQUEST_SCHEMA)
+    result = refresh.refresh_and_read(
+        spark, spark.createDataFrame([], STORED_SCHEMA), pages, spark.createDataFrame(indexes, INDEX_SCHEMA), asked, AS_OF, refresh.RefreshPaths.under(scratch)
+    )
+    found = {(r.month, r.tier, r.value) for r in result.select(F.month("ts").alias("month"), "tier", "value").distinct().collect()}
+    assert found == {(2, "F", -2), (3, "P", -3), (5, "P", -5), (6, "RT", -6), (8, "RT", -8)}
+
+
+def exchanged_columns(df) -> list[str]:
+    """What each exchange of a plan sends, before adaptive changes."""
+    nodes, found = [df._jdf.queryExecution().executedPlan().initialPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if "Exchange" in node.nodeName():
+            found.append(node.output().toString())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_listed_pages_are_parsed_without_shuffling_html(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.001/month_pages.parquet")
+    series = pages.select("series_id").distinct().collect()
+    listed = spark.createDataFrame([(s.series_id, dt.date(2026, 5, 1), "RT") for s in series], "series_id string, month date, tier string")
+    few = refresh.listed_landings(pages, listed)
+    many = refresh.listed_landings(pages, listed, broadcast_rows=0)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(few) == rows(many) != []
+    assert exchanged_columns(few) and len(exchanged_columns(many)) > 1
+    assert not [columns for columns in exchanged_columns(few) + exchanged_columns(many) if "html" in columns]

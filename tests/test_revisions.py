@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourly_archive import jobs
-from hourly_archive.operators import merge, pages
+from hourly_archive.operators import coverage, merge, pages, replay
+from hourly_archive.operators import revisions as revision_ops
 from hourly_archive.plans import refresh
 from hourly_archive.sources.archive import read_archive
+from hourly_archive.streaming import alerts
+from hourly_archive.streaming import coverage as coverage_stream
 from hourly_archive.streaming import jobs as streams
 
 from .page_fixtures import month_page_html, month_values, page_url, pages_frame
@@ -125,3 +128,106 @@ def test_second_refresh_upgrades_a_tier_and_quarantines_unfit_pages(spark, scrat
 def test_chronological_order_is_kept(spark, data_root):
     rows = [(r.series_id, r.ts) for r in jobs.chronological_order(spark, f"{data_root}/odd").collect()]
     assert len(rows) > 1 and rows == sorted(rows)
+
+
+def test_replay_merges_what_was_known(spark, landed, revisions):
+    """Each request gets what one merge of the pages landed by then would give it."""
+    moments = [dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 9, 6), dt.datetime(2024, 2, 15), dt.datetime(2024, 4, 1)]
+    asked = [(i, series, dt.date(2024, 1, 30), dt.date(2024, 2, 3), moment) for i, (series, moment) in enumerate((s, m) for s in "STU" for m in moments)]
+    requests = spark.createDataFrame(asked, "request_id long, series_id string, start_date date, end_date date, requested_at timestamp_ntz")
+    stored = spark.createDataFrame(STORED * 3, CANDIDATES)
+    read = merge.page_candidates(pages.explode_values(pages.usable_pages(landed)))
+    rows = replay.replay_requests(replay.hour_versions(stored.unionByName(read)), requests)
+    expected = set()
+    for request_id, series, _, _, moment in asked:
+        known = merged_plainly([page for page in revisions if page[4] <= moment])
+        expected |= {(request_id, *row) for row in known if row[0] == series and dt.datetime(2024, 1, 30) <= row[1] < dt.datetime(2024, 2, 4)}
+    found = [tuple(r) for r in rows.select("request_id", "series_id", "ts", "value", "tier").collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_archive_rests_on_the_pages_that_stay(spark, landed, scratch):
+    report = revision_ops.landing_retention(pages.usable_pages(landed).cache()).collect()
+    assert len(report) == 40 and 0 < sum(r.removable for r in report) < 40
+    whole = refresh.rebuild_archive(spark, landed, f"{scratch}/whole", f"{scratch}/q1")
+    assert sum(r.n_supplied for r in report) == whole.count()
+    left = landed.where(~F.col("page_id").isin([r.page_id for r in report if r.removable]))
+    rebuilt = refresh.rebuild_archive(spark, left, f"{scratch}/left", f"{scratch}/q2")
+    assert {tuple(r) for r in rebuilt.collect()} == {tuple(r) for r in whole.collect()}
+    needed = next(r.page_id for r in report if r.n_supplied)
+    without = refresh.rebuild_archive(spark, landed.where(F.col("page_id") != needed), f"{scratch}/less", f"{scratch}/q3")
+    assert {tuple(r) for r in without.collect()} != {tuple(r) for r in whole.collect()}
+
+
+def test_revision_changes_add_up(landed, revisions):
+    """The first value of an hour plus all its changes is its last value."""
+    changes = revision_ops.page_revision_changes(pages.usable_pages(landed))
+    expected, last, hours = set(), {}, {}
+    for page_id, series, tier, ts, at, value in sorted(hours_of(revisions), key=lambda r: (r[4], r[0])):
+        key = series, tier, ts
+        if value is not None:
+            if key in last and last[key][1] != value:
+                expected.add((page_id, ts, last[key][0], last[key][1], value))
+                hours.setdefault((series, dt.date(ts.year, ts.month, 1)), []).append(ts)
+            last[key] = page_id, value
+    columns = ["page_id", "ts", "previous_page_id", "old_value", "new_value"]
+    assert {tuple(r) for r in changes.select(*columns).collect()} == expected
+    moved = {(r.series_id, r.month): (r.n_hours, r.n_changes) for r in revision_ops.changed_hours(changes).collect()}
+    assert moved == {key: (len(set(times)), len(times)) for key, times in hours.items()}
+
+
+def test_tier_accuracy_by_hand(spark):
+    hour = lambda h: dt.datetime(2024, 3, 1, h)
+    early, late = dt.datetime(2024, 4, 1), dt.datetime(2025, 1, 1)
+    rows = [
+        ("S", "RT", hour(0), -10, early), ("S", "RT", hour(0), -14, late), ("S", "F", hour(0), -20, early),
+        ("S", "RT", hour(1), -5, early), ("S", "F", hour(1), -3, late), ("S", "F", hour(1), None, dt.datetime(2025, 2, 1)),
+        ("S", "RT", hour(2), 7, early), ("S", "P", hour(2), 7, late), ("S", "P", hour(3), 1, late),
+    ]
+    readings = spark.createDataFrame(rows, "series_id string, tier string, ts timestamp_ntz, value int, fetched_at timestamp_ntz")
+    found = {(r.tier, r.better_tier): (r.n_hours, r.mean_diff, round(r.rms_diff, 6), r.max_abs_diff) for r in revision_ops.tier_accuracy(readings).collect()}
+    # Against F: 6 and -2, so the mean is 2 and the root of (36 + 4) / 2 is 4.472136.
+    assert found == {("RT", "F"): (2, 2.0, 4.472136, 6), ("RT", "P"): (1, 0.0, 0.0, 0)}
+
+
+def storm_hours(revisions):
+    """First and newest sighting of each storm hour, found page by page."""
+    first, latest = {}, {}
+    for _, series, tier, ts, at, value in hours_of(revisions):
+        if tier == "RT" and value is not None and 0 <= at.month - ts.month <= 1:
+            latest[series, ts] = max(latest.get((series, ts), (at, value)), (at, value))
+            if value <= -20:
+                first[series, ts] = min(first.get((series, ts), (at, value)), (at, value))
+    return {(*key, *seen, latest[key][1]) for key, seen in first.items()}
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_storm_alerts_in_any_order_and_after_a_restart(spark, landed, revisions, scratch, newest_first):
+    for part in (1, 0) if newest_first else (0, 1):
+        landed.where(F.col("page_id") % 2 == part).coalesce(1).write.parquet(f"{scratch}/landing/{part}")
+        run = lambda: alerts.stream_storm_alerts(spark, f"{scratch}/landing/*", f"{scratch}/alerts", f"{scratch}/progress", threshold=-20)
+        run()
+    assert {tuple(r) for r in run().collect()} == storm_hours(revisions)
+
+
+def test_coverage_record_follows_merges(spark, landed, revisions, scratch):
+    """After each batch of pages the record tells which months the archive lacks."""
+    from hourly_archive.sources.archive import write_archive
+
+    write_archive(spark.createDataFrame(STORED, CANDIDATES), f"{scratch}/archive")
+    asked = [(1, "S", dt.date(2023, 12, 30), dt.date(2024, 2, 10)), (2, "T", dt.date(2024, 1, 3), dt.date(2024, 1, 3))]
+    requests = spark.createDataFrame(asked, "request_id long, series_id string, start_date date, end_date date")
+    for part in (0, 1):
+        landed.where(F.col("page_id") % 2 == part).coalesce(1).write.parquet(f"{scratch}/landing/{part}")
+        record = coverage_stream.stream_coverage(
+            spark, f"{scratch}/landing/*", *[f"{scratch}/{name}" for name in ("archive", "record", "quarantine", "progress")]
+        )
+        held = {(r.series_id, r.ts) for r in read_archive(spark, f"{scratch}/archive").collect()}
+        for row in record.collect():
+            start = dt.datetime(row.month.year, row.month.month, 1)
+            shown = {(row.series_id, start + dt.timedelta(hours=i)) for i, c in enumerate(row.hours) if c == "1"}
+            assert shown == {(s, ts) for s, ts in held if s == row.series_id and ts.month == row.month.month}
+            assert row.n_present == len(shown)
+        stored = spark.createDataFrame([(s, ts, 1.0, "F") for s, ts in held], "series_id string, Date timestamp_ntz, `Values` double, datatype string")
+        by_record = {tuple(r) for r in coverage.missing_by_record(record, requests).collect()}
+        assert by_record == {tuple(r) for r in coverage.missing_months(stored, requests).collect()}
