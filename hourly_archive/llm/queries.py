@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourly_archive.llm.byte_pairs import decode, encode, load_ranks
+from hourly_archive.llm.license_notices import find_notices
 from hourly_archive.llm.mixture import mixed
 from hourly_archive.llm.passage_dedup import remove_passages
 from hourly_archive.llm.personal_data import ALONE, find_personal_data
@@ -115,3 +116,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = learn(docs.where(~held_out()), read_table(spark, folder, "labels"))
     return scored(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of each document: how many phrases, the places of the
+    first and the last, and the labels of the phrases alone and of everything found."""
+    found = find_notices(read_table(spark, folder, "documents"))
+    phrases = F.filter("found", lambda x: x["phrase"])
+    of = lambda spans, field: F.transform(spans, lambda x: x[field])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(of(spans, "label"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(of(phrases, "word")).alias("first_word"),
+        F.array_max(of(phrases, "word")).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(of("found", "score")), F.lit(0.0)).alias("score"),
+    )
