@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hourly_archive.operators import (
     charts,
     coverage,
+    forecast,
     merge,
     pages,
     recent,
@@ -25,6 +26,7 @@ from hourly_archive.operators import (
     requests,
     revisions,
     statistics,
+    storm_course,
     stored,
     tier_history as tier_moves,
     tiers,
@@ -269,6 +271,11 @@ def import_flat_yearly_files(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read_columns(spark, f"{out}/archive", readings.select(*columns).schema)
 
 
+def yearly_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each flat yearly file agrees with the archive rebuilt from all pages."""
+    return yearly_text.yearly_file_audit(read_table(spark, folder, "yearly_files"), rebuild_archive_from_pages(spark, folder))
+
+
 def stored_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored hours held in more than one version."""
     return stored.stored_conflicts(_stored(spark, folder))
@@ -344,6 +351,26 @@ def storm_periods(spark: SparkSession, folder: str) -> DataFrame:
     return stored.storm_periods(_clean(spark, folder))
 
 
+def storm_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The typical course of a storm in each stored series."""
+    return storm_course.storm_profile(stored_once(_clean(spark, folder)))
+
+
+# Forecasts start here in the published snapshot; what they know is learned from before.
+FORECASTS_FROM = _dt.date(2024, 9, 1)
+
+
+def forecast_next_day(spark: SparkSession, folder: str, first_day: _dt.date = FORECASTS_FROM) -> DataFrame:
+    """Every stored series forecast one day ahead.  The errors on past days, of the
+    forecasts and of repeating the last reading, are written next to them."""
+    out = new_folder(spark, "forecasts")
+    readings = stored_once(_clean(spark, folder))
+    forecast.forecast_days(readings, first_day).write.parquet(f"{out}/forecasts")
+    forecasts = spark.read.parquet(f"{out}/forecasts")
+    forecast.forecast_errors(forecasts, readings).write.parquet(f"{out}/errors")
+    return forecasts.select("series_id", "ts", "forecast")
+
+
 def period_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, monthly and yearly means and extremes of every stored series."""
     return statistics.period_statistics(_clean(spark, folder))

@@ -7,7 +7,7 @@ on its own: a bad line is set aside with its number, and the rest of the file co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourly_archive.functions.calendar import add_hours
@@ -60,3 +60,40 @@ def newest_lines(lines: DataFrame, *keys: str) -> DataFrame:
     best = found.groupBy(*keys, "ts").agg(F.max(order).alias("w"))
     rest = [name for name in ("value", "tier", "file_id") if name not in keys]
     return best.select(*keys, "ts", *[F.col(f"w.{name}").alias(name) for name in rest])
+
+
+def file_year(path: Column) -> Column:
+    """The year that a path names at its end, else NULL."""
+    return F.nullif(F.regexp_extract(path, r"hx_([0-9]{4})\.txt\z", 1), F.lit("")).cast("int")
+
+
+def yearly_file_audit(yearly_files: DataFrame, archive: DataFrame) -> DataFrame:
+    """How far each file agrees with the archive (series_id, ts, value, tier).
+
+    Hours that both hold are compared; those that the archive holds beyond them are the
+    difference of two counts, so nothing is joined for an hour that a file lacks.  Columns:
+    file_id, series_id, year, n_same, n_other_value, n_other_tier, n_extra, n_missing."""
+    held = newest_lines(file_lines(yearly_files), "file_id", "series_id")
+    now = archive.select("series_id", "ts", F.col("value").alias("now"), F.col("tier").alias("tier_now"))
+    files = yearly_files.select("file_id", "series_id", file_year(F.col("path")).alias("year"))
+    other_value, other_tier = F.col("value") != F.col("now"), F.col("tier") != F.col("tier_now")
+    compared = (
+        held.hint("merge")
+        .join(now, ["series_id", "ts"], "left")
+        .groupBy("file_id", F.year("ts").alias("year_of"))
+        .agg(
+            F.count_if(~other_value & ~other_tier).alias("n_same"),
+            F.count_if(other_value).alias("n_other_value"),
+            F.count_if(other_tier).alias("n_other_tier"),
+            F.count_if(F.col("now").isNull()).alias("n_extra"),
+            F.count("now").alias("n_both"),
+        )
+    )
+    counts = ["n_same", "n_other_value", "n_other_tier", "n_extra"]
+    judged = files.join(compared, "file_id", "left").groupBy("file_id", "series_id", "year").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
+        F.coalesce(F.sum(F.when(F.col("year_of") == F.col("year"), F.col("n_both"))), F.lit(0)).alias("n_both"),
+    )
+    in_year = archive.groupBy("series_id", F.year("ts").alias("year")).agg(F.count("*").alias("n_archive"))
+    missing = F.coalesce(F.col("n_archive") - F.col("n_both"), F.lit(0))
+    return judged.join(in_year, ["series_id", "year"], "left").select("file_id", "series_id", "year", *counts, missing.alias("n_missing"))

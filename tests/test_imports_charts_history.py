@@ -1,10 +1,13 @@
-"""Flat yearly files, chart points and tier histories, against rows written by hand."""
+"""Flat yearly files, chart points, tier histories, storms and forecasts, against rows written by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from hourly_archive.operators import charts, tier_history, yearly_text
+from pyspark.sql import functions as F
+
+from hourly_archive.operators import charts, forecast, storm_course, tier_history, yearly_text
 
 FILES = "file_id long, series_id string, path string, body string, modified_at timestamp_ntz"
 
@@ -92,3 +95,43 @@ def test_months_move_between_tiers(spark):
         (2, "RT", 3, 8), (2, "F", 8, None),
         (3, "RT", 9, None),
     }
+
+
+def hourly(spark, values_by_series, start):
+    rows = [(s, start + dt.timedelta(hours=h), v, "F") for s, values in values_by_series.items() for h, v in enumerate(values) if v is not None]
+    return spark.createDataFrame(rows, "series_id string, ts timestamp_ntz, value int, tier string")
+
+
+def test_storm_profile(spark):
+    values = [-10] * 200
+    values[50], values[60], values[110], values[120] = -80, -70, -60, -60  # 60 and 120 follow a lower and an equal one
+    values[51] = None
+    rows = {r.offset_hours: r for r in storm_course.storm_profile(hourly(spark, {"S": values, "T": [-49] * 30}, dt.datetime(2024, 1, 1))).collect()}
+    assert set(rows) == set(range(-24, 121)) and rows[0].n_storms == 2 == max(r.n_storms for r in rows.values())
+    assert (rows[0].mean_value, rows[0].median_value, rows[0].min_value, rows[0].max_value) == (-70.0, -70.0, -80, -60)
+    assert (rows[1].n_storms, rows[1].mean_value) == (1, -10.0) and rows[10].min_value == -70 and rows[120].n_storms == 1
+
+
+def test_forecasts_know_nothing_of_their_day(spark):
+    """Values drift back to their level, as after a storm."""
+    rng = random.Random(2)
+    values = {}
+    for series in "AB":
+        value, values[series] = 0.0, []
+        for _ in range(24 * 60):
+            value = value * 0.9 + rng.gauss(0, 5) - (60 if rng.random() < 0.01 else 0)
+            values[series].append(None if rng.random() < 0.1 else round(value) - 20)
+    start, first = dt.datetime(2024, 1, 1), dt.date(2024, 2, 10)
+    readings = hourly(spark, values, start)
+    rows = forecast.forecast_days(readings, first)
+    errors = forecast.forecast_errors(rows, readings).first()
+    assert errors.forecast_error < 0.85 * errors.last_error
+    found = {(r.series_id, r.ts): r.forecast for r in rows.collect()}
+    assert len(found) == 2 * 24 * 21 and None not in found.values()  # the day after the last reading too
+    changed_from = dt.datetime(2024, 2, 20)
+    changed = readings.withColumn("value", F.when(F.col("ts") >= changed_from, 500).otherwise(F.col("value")))
+    again = {(r.series_id, r.ts): r.forecast for r in forecast.forecast_days(changed, first).collect()}
+    same = [key for key in found if key[1] < changed_from + dt.timedelta(days=1)]
+    assert all(abs(again[key] - found[key]) < 1e-9 for key in same) and again != found
+    alone = forecast.forecast_days(readings, dt.date(2024, 1, 1)).collect()
+    assert alone and all(r.forecast == r.last for r in alone)
