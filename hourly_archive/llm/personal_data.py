@@ -24,6 +24,18 @@ CONTEXT_CHARS = 40
 CONTEXT_WEIGHT = 0.3
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+#: Characters of an international bank account number, by country.
+ACCOUNT_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28, "CH": 21,
+    "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27,
+    "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27,
+    "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28,
+    "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20,
+}
+ACCOUNTS = {country: re.compile(rf"{country}[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}\b") for country, n in ACCOUNT_LENGTHS.items()}
+ACCOUNT_START = re.compile(rf"\b(?:{'|'.join(ACCOUNTS)})[0-9]{{2}}")
 SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
 
 
@@ -38,6 +50,12 @@ def digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def is_octet(number: str) -> bool:
+    """Whether a number, with any zeros in front, is at most 255."""
+    number = number.lstrip("0")
+    return len(number) <= 3 and int(number or 0) <= 255
+
+
 def luhn(number: str) -> bool:
     """The checksum of payment cards."""
     values = [int(c) for c in reversed(number)]
@@ -47,7 +65,18 @@ def luhn(number: str) -> bool:
 def mod97(account: str) -> bool:
     """The checksum of international bank account numbers."""
     compact = account.replace(" ", "")
-    return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+
+
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of bank account numbers.  The country says how long a number is, so capitals
+    or numbers that follow it don't matter."""
+    done = 0
+    for start in (match.start() for match in ACCOUNT_START.finditer(text)):
+        number = ACCOUNTS[text[start : start + 2]].match(text, start)
+        if start >= done and number and mod97(number[0]):
+            done = number.end()
+            yield start, done
 
 
 def social_security(text: str) -> bool:
@@ -57,12 +86,17 @@ def social_security(text: str) -> bool:
 
 class Kind(NamedTuple):
     name: str
-    pattern: re.Pattern
-    confirmed: Callable[[str], bool]
+    spans: Callable[[str], Iterator[tuple[int, int]]]
     score: float
     context: re.Pattern | None = None
 
 
+def matching(pattern: str, confirmed: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
+    """Finds the spans of a pattern whose text is confirmed."""
+    compiled = re.compile(pattern)
+    return lambda text: (match.span() for match in compiled.finditer(text) if confirmed(match[0]))
+
+
 def near(words: str) -> re.Pattern:
     return re.compile(rf"\b(?:{words})\b", re.IGNORECASE)
 
@@ -70,12 +104,12 @@ def near(words: str) -> re.Pattern:
 #: In the order in which spans are listed, after e-mail addresses.  The look-behind
 #: of the first pattern changes no match; it keeps long runs of digits cheap.
 KINDS = (
-    Kind("ip", re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), lambda s: all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in s.split(".")), 0.6, near("ip|host|server|address|login")),
-    Kind("card", re.compile(r"[0-9](?:[ -]?[0-9])+"), lambda s: 16 <= len(d := digits(s)) <= 19 and luhn(d), 0.7, near("card|visa|mastercard|credit|debit|payment|karte|carte|tarjeta")),
-    Kind("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 8 <= len(digits(s)) <= 15, 0.6, near("phone|call|tel|mobile|fax|telefon|téléphone|teléfono")),
-    Kind("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b"), mod97, 0.7, near("iban|bank|account|konto|compte|cuenta")),
-    Kind("ssn", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), social_security, 0.3, near("ssn|social security|taxpayer")),
-    Kind("short_card", re.compile(r"(?<![0-9])3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9])"), lambda s: luhn(digits(s)), 0.3, near("card|amex|credit|payment")),
+    Kind("ip", matching(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", lambda s: all(map(is_octet, s.split(".")))), 0.6, near("ip|host|server|address|login")),
+    Kind("card", matching(r"[0-9](?:[ -]?[0-9])+", lambda s: 16 <= len(d := digits(s)) <= 19 and luhn(d)), 0.7, near("card|visa|mastercard|credit|debit|payment|karte|carte|tarjeta")),
+    Kind("phone", matching(r"\+[0-9][ ().0-9-]+[0-9]", lambda s: 8 <= len(digits(s)) <= 15), 0.6, near("phone|call|tel|mobile|fax|telefon|téléphone|teléfono")),
+    Kind("iban", accounts, 0.7, near("iban|bank|account|konto|compte|cuenta")),
+    Kind("ssn", matching(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", social_security), 0.3, near("ssn|social security|taxpayer")),
+    Kind("short_card", matching(r"(?<![0-9])3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![0-9])", lambda s: luhn(digits(s))), 0.3, near("card|amex|credit|payment")),
 )
 ALONE = ("email", "ip", "card", "phone")
 
@@ -97,13 +131,11 @@ def personal_data(text: str) -> list[Span]:
     """All spans by kind, then by start; positions are in code points."""
     found = [Span("email", start, end, 0.9) for start, end in emails(text)] if "@" in text else []
     for kind in KINDS:
-        for match in kind.pattern.finditer(text):
-            if kind.confirmed(match[0]):
-                start, end = match.span()
-                around = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
-                score = kind.score + CONTEXT_WEIGHT * bool(kind.context.search(around))
-                if score >= THRESHOLD:
-                    found.append(Span(kind.name, start, end, score))
+        for start, end in kind.spans(text):
+            around = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
+            score = kind.score + CONTEXT_WEIGHT * bool(kind.context.search(around))
+            if score >= THRESHOLD:
+                found.append(Span(kind.name, start, end, score))
     return found
 
 

@@ -3,6 +3,7 @@ tests: nulls, empty and long texts, repeated rows, and columns with clashing nam
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -12,12 +13,12 @@ import numpy as np
 import pytest
 import xxhash
 
-from hourly_archive.llm import quality_classifier
+from hourly_archive.llm import quality_classifier, queries
 from hourly_archive.llm.byte_pairs import PATTERN, decode, encode, joining_pairs, load_ranks, merged, merged_together
 from hourly_archive.llm.checksums import crc32c
 from hourly_archive.llm.mixture import mixed, repeated
 from hourly_archive.llm.passage_dedup import remove_passages
-from hourly_archive.llm.personal_data import find_personal_data, mask_personal_data
+from hourly_archive.llm.personal_data import find_personal_data, mask_personal_data, personal_data
 from hourly_archive.llm.quality_classifier import good_only, learn, scored
 from hourly_archive.llm.repetition_rules import repetition
 from hourly_archive.llm.simhash_dedup import near_duplicates
@@ -127,6 +128,52 @@ def test_personal_data(spark, nothing):
     assert find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_among_other_words():
+    """Long runs of zeros, and account numbers with capitals and numbers around them;
+    the account numbers are published examples."""
+    found = lambda text: [(s.kind, text[s.start : s.end]) for s in personal_data(text)]
+    zeros = "0" * 5000
+    assert found(f"{zeros}1.2.3.{zeros} {zeros}256.2.3.4") == [("ip", f"{zeros}1.2.3.{zeros}")]
+    first, second = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    assert found(f"IBAN {first} BIC 12 X") == [("iban", first)]
+    assert found(f"PAY AB12 {first} {second} NOW") == [("iban", first), ("iban", second)]
+    assert found("GB82 WEST 1234 5698 7654 33 BIC") == []
+
+
+def plain_personal_data(text: str) -> dict[str, list[tuple[int, int]]]:
+    """The four kinds that stand alone, each by its pattern and its check."""
+    digits = lambda s: re.sub("[^0-9]", "", s)
+    luhn = lambda s: sum(sum(map(int, str(int(c) * (1 + i % 2)))) for i, c in enumerate(reversed(s))) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 16 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 8 <= len(digits(s)) <= 15),
+    }
+    return {kind: [m.span() for m in re.finditer(pattern, text) if ok(m[0])] for kind, (pattern, ok) in rules.items()}
+
+
+def test_personal_data_digest(spark, tmp_path):
+    """The query's counts and digest over random texts, by plain patterns."""
+    rng = random.Random(8)
+    parts = ["a@b.c", "@", ".", "+1 ", "4111 1111 1111 1111", "10.0.0.1", "255", "é", " ", "-", "x", "(20) 7946", "0", "7", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(300)] + [None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in queries.personal_data_spans(spark, str(tmp_path)).collect():
+        plain = plain_personal_data(texts[r.doc_id] or "")
+        listed = ",".join(f"{kind}:{a}:{b}" for kind, spans in plain.items() for a, b in spans)
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(map(len, plain.values()))
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and set(filter(None, listed.split(","))) <= set(r.spans.split(","))
+
+
+def test_license_scan(spark, tmp_path):
+    texts = ["Under the MIT License. CC BY-NC; under the mit license", "Licensed under the Apache Licence, Version 2.0", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r[1:] for r in queries.license_scan(spark, str(tmp_path)).collect()}
+    assert rows[0] == (11, 3, 0, 7, "cc-by-nc,mit", "cc-by-nc,mit", 1.0) and rows[2] == (0, 0, None, None, "", "", 0.0)
+    assert rows[1][:6] == (8, 0, None, None, "", "apache-2") and 0.9 < rows[1][6] < 1
+
+
 def test_repetition(docs, rows, nothing):
     found = {r.doc_id: r for r in repetition(docs).collect()}
     for doc_id, text, *_ in rows:
