@@ -308,6 +308,22 @@ def test_classifier_on_held_out_texts(spark, nothing):
     assert learn(nothing, labels) is None and scored(nothing, None).count() == 0
 
 
+def test_classifier_needs_trusted_texts_only(spark):
+    """Without a single label 0, texts with symbols and texts of random letters are bad."""
+    rng = random.Random(6)
+    syllables = ["ri", "ver", "sto", "ne", "light", "wal", "king", "un", "der", "sev", "en"]
+    word = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 3)))
+    good = lambda: " ".join(word() for _ in range(60)) + "."
+    texts = [good() if i % 3 else good().replace(" ", "$$$ ") for i in range(900)]
+    texts += [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(60)) + "." for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(300) if i % 3], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in scored(docs, learn(docs.where("doc_id < 600"), labels)).collect()}
+    accepted = lambda ids: np.mean([scores[i] >= 0.7 for i in ids])
+    assert accepted([i for i in range(600, 900) if i % 3]) > 0.97
+    assert accepted(range(600, 900, 3)) == 0 and accepted(range(900, 1000)) < 0.05
+
+
 def test_classifier_uses_all_of_few_labels(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "SAMPLE_ROWS", 300)
     text = "concat_ws(' ', transform(sequence(1, 20 + id % 9), i -> concat(substr(md5(string(id * i)), 1, 5), if(id % 3 = 0, '$$$', ''))))"
