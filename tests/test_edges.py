@@ -8,14 +8,16 @@ import pytest
 
 from hourly_archive.functions.urls import tier_from_url
 from hourly_archive.model import MONTH_PAGES_SCHEMA
-from hourly_archive.operators import statistics, stored, tiers
+from hourly_archive.operators import revisions, statistics, stored, tiers
 from hourly_archive.sources.archive import read_yearly_files
 from hourly_archive.sources.workspace import new_folder
 from hourly_archive.streaming import jobs as streaming
 from pyspark.sql import functions as F
 
+from .page_fixtures import grid_line
+
 STORED = "series_id string, Date timestamp_ntz, Values double, datatype string"
-READINGS = "series_id string, tier string, ts timestamp_ntz, value int, page_id long, fetched_at timestamp_ntz"
+COMPACT_PAGES = "series_id string, tier string, month date, page_id long, fetched_at timestamp_ntz, lines array<string>"
 
 
 def hour(day: int, at: int = 0) -> dt.datetime:
@@ -60,8 +62,9 @@ def test_period_statistics(spark):
 
 def test_revision_changes_skip_gaps_and_other_tiers(spark):
     values = [("RT", -5), ("RT", None), ("P", 7), ("RT", -5), ("RT", -9)]
-    rows = [("A", tier, hour(1), value, page, hour(page + 1)) for page, (tier, value) in enumerate(values)]
-    out = statistics.page_revision_changes(spark.createDataFrame(rows, READINGS)).collect()
+    line = lambda value: [grid_line(1, [value] + [None] * 23)]
+    rows = [("A", tier, dt.date(2024, 2, 1), page, hour(page + 1), line(value)) for page, (tier, value) in enumerate(values)]
+    out = revisions.page_revision_changes(spark.createDataFrame(rows, COMPACT_PAGES)).collect()
     assert [tuple(r) for r in out] == [("A", dt.date(2024, 2, 1), "RT", hour(1), 4, hour(5), 3, -5, -9)]
 
 
