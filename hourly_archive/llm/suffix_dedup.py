@@ -1,16 +1,14 @@
 """Removal of byte strings that an earlier document already has.
 
-Prefix-free parsing makes a suffix order of a repetitive corpus affordable.
-Rolling-hash triggers cut each text into phrases, so that equal passages give
-equal phrases wherever they lie.  Every string of `length` bytes holds a
-trigger.  A phrase here is a trigger with the bytes around it that such a
-string can reach into, so it also holds what follows in the parse.
-
-The dictionary lists each phrase once with the first document that has it.  A
-later document's copy of a phrase is a repeat without any look at its suffixes.
-Only phrases that share a trigger but differ, which are those at the borders of
-repeats, have their suffixes sorted: there the corpus order brings equal strings
-together, and the run's smallest document keeps its copy.
+Rolling-hash triggers mark places in each text, the same ones wherever a passage lies, and
+every string of `length` bytes holds a trigger.  A phrase is a trigger with the bytes around
+it that such a string can reach into.
+
+All documents look their phrases up by hash, which tells the first document that has each.
+A later document's copy of a phrase is a repeat without a look at its bytes.  Only phrases
+that share a trigger but differ, which are those at the borders of repeats, have their
+strings of `length` bytes sorted: equal ones come together, and the smallest document among
+them keeps its copy.
 """
 
 from __future__ import annotations
