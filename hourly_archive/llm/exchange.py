@@ -153,6 +153,29 @@ def in_order(given: list[dict] | None, keys: np.ndarray, buckets: int, dtype: ty
     return out
 
 
+class Distinct:
+    """Distinct keys of a chunk with the first document of each."""
+
+    def __init__(self, keys: np.ndarray, doc: np.ndarray):
+        order = np.lexsort((doc, keys))
+        new = first_of_run(keys[order])
+        self.first = order[new]
+        self.entry = np.empty(len(order), np.int64)
+        self.entry[order] = np.cumsum(new) - 1
+        self.keys, self.doc = keys[self.first], doc[self.first]
+        self.later = doc > self.doc[self.entry]
+
+
+def earlier_answer(key: np.ndarray, doc: np.ndarray, more_key: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same key.  `more_key` holds the bits that
+    `key` has lost on its way."""
+    order = np.lexsort((doc, more_key, key))
+    d = doc[order]
+    out = np.empty(len(order), bool)
+    out[order] = d > d[runs(key[order], more_key[order])]
+    return out
+
+
 def runs(*columns: np.ndarray) -> np.ndarray:
     """For each row of sorted columns, the place of the first row equal to it."""
     new = first_of_run(*columns)

@@ -7,10 +7,10 @@ passes find these nodes without building the rest of the tree:
 1. Suffixes that cannot reach such a node are pruned.  A repeated passage holds
    only repeated strings of PROBE_WORDS words; a sample of those strings, at
    least one from each passage, is counted over the corpus.
-2. The other suffixes are split into groups by a prefix.  Prefixes that a
-   bounded sample of documents shows to be frequent are extended word by word,
-   so a group's size does not follow its first words.  The sample decides where
-   a suffix goes, never whether it counts.
+2. The other suffixes are split into groups by a prefix.  Prefixes are counted
+   over the whole corpus, on a sample of the nodes, and frequent ones are extended
+   by more words, so a group's size does not follow its first words.  The counts
+   decide where a suffix goes, never whether it counts.
 3. Each group is one subtree.  Its nodes at the given depth are runs of equal
    suffixes, and the smallest document of a node keeps its copy.
 
@@ -19,18 +19,18 @@ Overlapping removed passages join, so what goes are the maximal repeats.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hourly_archive.llm.exchange import answered, bucket_count, documents_of, in_order, packed, runs
-from hourly_archive.llm.text_arrays import Texts, first_of_run, least_of_windows, ranks, sliding
+from hourly_archive.llm.exchange import Distinct, answered, bucket_count, documents_of, earlier_answer, in_order, packed
+from hourly_archive.llm.storage import stored
+from hourly_archive.llm.text_arrays import Texts, first_of_run, least_of_windows, windows_led_by
 
 PROBE_WORDS = 5
-SAMPLE_CHUNKS = 4
 PREFIX_WORDS = (1, 2, 3, 5, 8)
 
 
@@ -64,49 +64,19 @@ class Suffixes:
         words, is among those that start `at`."""
         if not len(self.inside):
             return at
-        rank = ranks(self.strings)
-        shared = np.full(len(rank), np.iinfo(rank.dtype).max)
-        shared[at] = rank[at]
-        width = self.words - PROBE_WORDS + 1
-        return np.flatnonzero(self.inside & (sliding(np.minimum, shared, width) == sliding(np.minimum, rank, width)))
-
-
-class Distinct:
-    """Distinct keys of a chunk with the first document of each."""
-
-    def __init__(self, keys: np.ndarray, doc: np.ndarray):
-        order = np.lexsort((doc, keys))
-        new = first_of_run(keys[order])
-        self.first = order[new]
-        self.entry = np.empty(len(order), np.int64)
-        self.entry[order] = np.cumsum(new) - 1
-        self.keys, self.doc = keys[self.first], doc[self.first]
-        self.later = doc > self.doc[self.entry]
-
-
-def frequent_prefixes(chunks: DataFrame, words: int, buckets: int) -> dict[int, np.ndarray]:
-    """Prefixes that hold more than a sixteenth of a group's share of the suffixes
-    in SAMPLE_CHUNKS chunks, by their number of words."""
-    counts: dict[int, Counter] = {p: Counter() for p in PREFIX_WORDS}
-    total = 0
-    for row in chunks.select("docs").limit(SAMPLE_CHUNKS).toLocalIterator():
-        s = Suffixes(row["docs"], words)
-        at = np.flatnonzero(s.inside)
-        total += len(at)
-        for p in PREFIX_WORDS:
-            keys, n = np.unique(s.hashes(at, p), return_counts=True)
-            most = n > len(at) / buckets / 64
-            counts[p].update(dict(zip(keys[most].tolist(), n[most].tolist())))
-    return {p: np.sort(np.array([k for k, n in c.items() if n > total / buckets / 16], np.uint64)) for p, c in counts.items()}
+        return windows_led_by(at, self.strings, self.inside)
 
 
-def node_answer(path: np.ndarray, doc: np.ndarray, more_path: np.ndarray) -> np.ndarray:
-    """For each suffix of a subtree, whether its node has a smaller document."""
-    order = np.lexsort((doc, more_path, path))
-    d = doc[order]
-    out = np.empty(len(order), bool)
-    out[order] = d > d[runs(path[order], more_path[order])]
-    return out
+def frequent_prefixes(prefixes: DataFrame, buckets: int) -> dict[int, np.ndarray]:
+    """Prefixes that start more than a quarter of a group's share of the sampled nodes,
+    by their number of words.  There are at most four for each group and length.
+
+    Takes words (of the prefix), prefix (its hash) and n, the nodes of one chunk."""
+    counts = stored(prefixes.groupBy("words", "prefix").agg(F.sum("n").alias("n")), "prefixes")
+    total = counts.where(F.col("words") == PREFIX_WORDS[0]).agg(F.sum("n")).first()[0] or 0
+    often = counts.where(F.col("n") > total / buckets / 4).toArrow()
+    length, prefix = often["words"].to_numpy(), often["prefix"].to_numpy().view(np.uint64)
+    return {p: np.sort(prefix[length == p]) for p in PREFIX_WORDS}
 
 
 def shared_answer(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -147,6 +117,16 @@ def remove_passages(docs: DataFrame, words: int = 13) -> DataFrame:
         left = s.surviving(at[shared[probes.entry]])
         return s, left, Distinct(s.hashes(left, words), s.doc[left])
 
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many of a chunk's nodes start with each prefix, on one node in 256."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                s, left, nodes = tree(row["docs"], row["probes"])
+                some = left[nodes.first[nodes.keys >> np.uint64(56) == 0]]
+                for p in PREFIX_WORDS:
+                    prefix, n = np.unique(s.hashes(some, p), return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"words": np.full(len(n), p), "prefix": prefix.view(np.int64), "n": n})
+
     def routed(s: Suffixes, at: np.ndarray, path: np.ndarray) -> np.ndarray:
         """The hash of each suffix's path; its lowest bits are those of its prefix."""
         group, longer = path.copy(), np.ones(len(at), bool)
@@ -155,12 +135,11 @@ def remove_passages(docs: DataFrame, words: int = 13) -> DataFrame:
             prefix = s.hashes(at[some], p)
             longer[some] = np.isin(prefix, frequent[p])
             group[some[~longer[some]]] = prefix[~longer[some]]
-        low = np.uint64(0xFFFF)
         return path & ~low | group & low
 
     def ask_nodes(docs: bytes, counted: list | None) -> tuple[np.ndarray, ...]:
         s, left, nodes = tree(docs, counted)
-        return routed(s, left[nodes.first], nodes.keys), nodes.doc, nodes.keys.astype(np.uint16)
+        return routed(s, left[nodes.first], nodes.keys), nodes.doc, (nodes.keys & low).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
 
     def without_passages(docs: bytes, counted: list | None, known: list | None) -> pa.RecordBatch:
         s, left, nodes = tree(docs, counted)
@@ -185,8 +164,10 @@ def remove_passages(docs: DataFrame, words: int = 13) -> DataFrame:
                 yield without_passages(row["docs"], row["probes"], row["nodes"])
 
     chunks = packed(docs)
-    buckets = min(1 << 16, bucket_count(chunks))
-    frequent = frequent_prefixes(chunks, words, buckets)
+    buckets = bucket_count(chunks)
+    low = np.uint64(max(buckets, 1 << 16) - 1)
     chunks = answered(chunks, ask_probes, shared_answer, buckets, "probes")
-    chunks = answered(chunks, ask_nodes, node_answer, buckets, "nodes")
+    counts = chunks.select("docs", "probes").mapInArrow(prefixes, "words long, prefix long, n long")
+    frequent = frequent_prefixes(counts, buckets)
+    chunks = answered(chunks, ask_nodes, earlier_answer, buckets, "nodes")
     return chunks.mapInArrow(removed, "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept string")

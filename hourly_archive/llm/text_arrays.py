@@ -107,6 +107,16 @@ def least_of_windows(hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
     return np.flatnonzero(sliding(np.maximum, around, width) >= rank)
 
 
+def windows_led_by(at: np.ndarray, hashes: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Windows, as in `least_of_windows`, whose least hash stands at one of the
+    positions `at`."""
+    width = len(hashes) - len(inside) + 1
+    rank = ranks(hashes)
+    chosen = np.full(len(rank), np.iinfo(rank.dtype).max, rank.dtype)
+    chosen[at] = rank[at]
+    return np.flatnonzero(inside & (sliding(np.minimum, chosen, width) == sliding(np.minimum, rank, width)))
+
+
 def text_lengths(batch: pa.RecordBatch) -> np.ndarray:
     """Bytes of each row's text."""
     lengths = pc.binary_length(batch.column("text"))

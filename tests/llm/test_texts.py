@@ -85,6 +85,17 @@ def test_many_continuations_of_a_passage_stay(spark):
     assert remove_repeats(docs).where("size(removed) > 0").count() == 0
 
 
+def test_passages_that_go_on_differently(spark):
+    # Each text has the passage twice, and some share a few letters after it.
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, ends = letters(60), [letters(rng.randint(5, 40)) for _ in range(40)]
+    rows = [(i, "".join(letters(30) + passage + rng.choice(ends) for _ in range(2)) + letters(30)) for i in range(300)]
+    gone = covered_later(rows, bytes, 50)
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {i: "".join(c for c, g in zip(t, gone[i]) if not g) for i, t in rows}
+
+
 def test_remove_passages(docs, rows, nothing):
     gone = covered_later(rows, bytes.split, 13)
     found = {r.doc_id: r.kept for r in remove_passages(docs).collect()}
