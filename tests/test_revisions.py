@@ -79,6 +79,26 @@ def test_latest_readings(landed, revisions):
     assert found == {key: winner[-1] for key, winner in best.items()}
 
 
+@pytest.fixture(scope="module")
+def few(spark):
+    """March has one page, delivered twice, April an older one too, May two that landed together."""
+    grid = lambda month, value: month_page_html(2024, month, lambda d, h: None if h == 5 else value)
+    made = [(1, 3, 7, 9), (1, 3, 7, 9), (2, 4, 7, 8), (3, 4, 8, 9), (4, 5, 5, 9), (5, 5, 6, 9)]
+    rows = [(i, "S", page_url("F", f"2024{m:02}"), 200, grid(m, value), dt.datetime(2024, at, 1)) for i, m, value, at in made]
+    return pages.usable_pages(pages_frame(spark, rows))
+
+
+def test_pages_alone_in_their_month_are_not_compared(spark, few):
+    alone = lambda held=None: {(r.page_id, r.alone) for r in merge.contenders(few, merge.CLOSED_MONTH, held).collect()}
+    assert alone() == {(1, True), (3, True), (4, False), (5, False)}
+    held = spark.createDataFrame([("S", dt.datetime(2024, 3, 9, 5), 1, "F", dt.datetime(1970, 1, 1)), ("T", dt.datetime(2024, 4, 9), 1, "F", dt.datetime(1970, 1, 1))], CANDIDATES)
+    assert alone(held) == {(1, False), (3, True), (4, False), (5, False)}
+    rows = lambda frame: sorted(frame.select("series_id", "ts", "value", "tier", "fetched_at").collect(), key=str)
+    every = merge.page_candidates(pages.explode_values(few))
+    assert rows(merge.merged_pages(few, held)) == rows(merge.merge_candidates(held.unionByName(every)))
+    assert rows(merge.latest_of_pages(few)) == rows(merge.latest_readings(pages.explode_values(few)))
+
+
 def test_merge_of_contenders(spark, landed, revisions):
     left = merge.contenders(pages.usable_pages(landed), merge.CLOSED_MONTH)
     rows = merge.upsert_readings(spark.createDataFrame(STORED, CANDIDATES), pages.explode_values(left))
