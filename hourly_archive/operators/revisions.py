@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from hourly_archive.functions.calendar import add_hours, month_start
 from hourly_archive.functions.text import line_values
 from hourly_archive.model import HOURS_PER_DAY, TIER_RANK
-from hourly_archive.operators.merge import CLOSED_MONTH, contenders, drop_open_month_gaps, latest_readings
-from hourly_archive.operators.pages import explode_values
+from hourly_archive.operators.merge import CLOSED_MONTH, contenders, drop_open_month_gaps, latest_readings, sole_and_rival
 
 
 def landing_retention(pages: DataFrame) -> DataFrame:
@@ -21,7 +20,8 @@ def landing_retention(pages: DataFrame) -> DataFrame:
     A page that neither supplies a value nor deletes one can go: an archive rebuilt
     without it has the same rows.  Columns: page_id, series_id, tier, month, n_supplied,
     n_deleted, removable."""
-    winners = latest_readings(drop_open_month_gaps(explode_values(contenders(pages, CLOSED_MONTH))))
+    sole, rival = (drop_open_month_gaps(rows).select("page_id", "series_id", "ts", "value", "tier", "fetched_at") for rows in sole_and_rival(contenders(pages, CLOSED_MONTH)))
+    winners = sole.unionByName(latest_readings(rival))
     decided = winners.groupBy("page_id").agg(
         F.count("value").alias("n_supplied"), F.count_if(F.col("value").isNull()).alias("n_deleted")
     )

@@ -99,6 +99,11 @@ def test_pages_alone_in_their_month_are_not_compared(spark, few):
     assert rows(merge.latest_of_pages(few)) == rows(merge.latest_readings(pages.explode_values(few)))
 
 
+def test_retention_of_pages_alone_in_their_month(few):
+    found = {r.page_id: (r.n_supplied, r.n_deleted) for r in revision_ops.landing_retention(few).collect()}
+    assert found == {1: (31 * 23, 31), 2: (0, 0), 3: (30 * 23, 30), 4: (0, 0), 5: (31 * 23, 31)}
+
+
 def test_merge_of_contenders(spark, landed, revisions):
     left = merge.contenders(pages.usable_pages(landed), merge.CLOSED_MONTH)
     rows = merge.upsert_readings(spark.createDataFrame(STORED, CANDIDATES), pages.explode_values(left))
