@@ -34,6 +34,16 @@ def landing_retention(pages: DataFrame) -> DataFrame:
     )
 
 
+def revised_months(pages: DataFrame) -> DataFrame:
+    """Compact pages of the months that one tier has published more than once."""
+    of = {name: f"of_{name}" for name in ("series_id", "tier", "month")}
+    span = pages.groupBy(*[F.col(name).alias(alias) for name, alias in of.items()]).agg(
+        F.min("page_id").alias("first"), F.max("page_id").alias("last")
+    )
+    same = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in of.items()]
+    return pages.join(span.where(F.col("first") != F.col("last")), same, "left_semi")
+
+
 def line_revisions(pages: DataFrame) -> DataFrame:
     """Day lines of compact pages, successive revisions with an equal line as one row:
     series_id, tier, month, day, line, first (page_id and fetched_at of the first of
@@ -55,10 +65,12 @@ def page_revision_changes(pages: DataFrame) -> DataFrame:
     """Hours whose value differs from that of the revision before, within one tier.
 
     The revisions of an hour are the pages that give it a value, by landing time and
-    then page_id.  ``pages`` are compact usable pages.  Columns: series_id, month, tier,
+    then page_id.  Only months with several pages, and of those the days whose line
+    changed, become hours.  ``pages`` are compact usable pages.  Columns: series_id, month, tier,
     ts, page_id, fetched_at, previous_page_id, old_value, new_value."""
     key = ["series_id", "tier", "month", "day"]
-    hours = line_revisions(pages).select(*key, "first", "last", F.posexplode(line_values(F.col("line"))).alias("hour", "value"))
+    lines = line_revisions(revised_months(pages)).withColumn("n_lines", F.count("*").over(Window.partitionBy(*key)))
+    hours = lines.where(F.col("n_lines") > 1).select(*key, "first", "last", F.posexplode(line_values(F.col("line"))).alias("hour", "value"))
     order = Window.partitionBy(*key, "hour").orderBy("first")
     revisions = hours.where(F.col("value").isNotNull()).select(
         "series_id",

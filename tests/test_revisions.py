@@ -104,6 +104,11 @@ def test_retention_of_pages_alone_in_their_month(few):
     assert found == {1: (31 * 23, 31), 2: (0, 0), 3: (30 * 23, 30), 4: (0, 0), 5: (31 * 23, 31)}
 
 
+def test_only_revised_months_are_searched_for_changes(few):
+    assert {r.page_id for r in revision_ops.revised_months(few).collect()} == {2, 3, 4, 5}
+    assert revision_ops.page_revision_changes(few).count() == (30 + 31) * 23
+
+
 def test_merge_of_contenders(spark, landed, revisions):
     left = merge.contenders(pages.usable_pages(landed), merge.CLOSED_MONTH)
     rows = merge.upsert_readings(spark.createDataFrame(STORED, CANDIDATES), pages.explode_values(left))
