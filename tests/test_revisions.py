@@ -109,6 +109,12 @@ def test_only_revised_months_are_searched_for_changes(few):
     assert revision_ops.page_revision_changes(few).count() == (30 + 31) * 23
 
 
+def test_changes_of_months_without_stored_rows(spark, few):
+    stored = spark.createDataFrame([("S", dt.datetime(2024, 3, 9, 5), 1.0, "F"), ("S", dt.datetime(2024, 3, 9, 6), 7.0, "F")], "series_id string, Date timestamp_ntz, Values double, datatype string")
+    changes = merge.archive_changes(stored, few).groupBy(F.month("ts").alias("m"), "change").count()
+    assert {tuple(r) for r in changes.collect()} == {(3, "removed", 1), (3, "added", 31 * 23 - 1), (4, "added", 30 * 23), (5, "added", 31 * 23)}
+
+
 def test_merge_of_contenders(spark, landed, revisions):
     left = merge.contenders(pages.usable_pages(landed), merge.CLOSED_MONTH)
     rows = merge.upsert_readings(spark.createDataFrame(STORED, CANDIDATES), pages.explode_values(left))
