@@ -115,6 +115,27 @@ def test_changes_of_months_without_stored_rows(spark, few):
     assert {tuple(r) for r in changes.collect()} == {(3, "removed", 1), (3, "added", 31 * 23 - 1), (4, "added", 30 * 23), (5, "added", 31 * 23)}
 
 
+def test_archive_files_follow_the_rows(spark, scratch):
+    """Tasks are sized by their rows, even if a session has a single shuffle partition."""
+    from hourly_archive.sources.archive import write_archive
+
+    hours = spark.range(0, 200_000, 1, 8).selectExpr(
+        "concat('S', id % 50) series_id", "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, int(id div 50)) ts",
+        "int(xxhash64(id) % 999) value", "'F' tier", "timestamp_ntz'2021-01-01 00:00:00' fetched_at",
+    )
+    sizes = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        write_archive(hours, f"{scratch}/sized")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    written = spark.read.parquet(f"{scratch}/sized")
+    assert written.count() == 200_000 and len(written.inputFiles()) > 3
+
+
 def test_merge_of_contenders(spark, landed, revisions):
     left = merge.contenders(pages.usable_pages(landed), merge.CLOSED_MONTH)
     rows = merge.upsert_readings(spark.createDataFrame(STORED, CANDIDATES), pages.explode_values(left))
