@@ -16,17 +16,26 @@ from hourly_archive.functions.text import mask_missing
 from hourly_archive.model import YEARLY_FILE_SCHEMA
 
 HEADER = "\t".join(YEARLY_FILE_SCHEMA.names)
+#: Files that one task cuts into lines, some two million of them.
+FILES_PER_TASK = 250
 #: A time on the full hour; nothing or a number of up to four digits; a tier.
 GOOD_LINE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):00:00\t(?:-?[0-9]{1,4}(?:\.0)?)?\t(?:F|P|RT)\z"
 
 
+def spread_files(yearly_files: DataFrame) -> DataFrame:
+    """The same files, dealt out over tasks.  Text compresses so well that a block of the
+    table, which one task reads, can hold thousands of files of thousands of lines each."""
+    least = yearly_files.sparkSession.sparkContext.defaultParallelism
+    return yearly_files.repartition(max(least, yearly_files.count() // FILES_PER_TASK + 1), "file_id")
+
+
 def file_lines(yearly_files: DataFrame) -> DataFrame:
     """Every line of every readable file but headers and empty ones.
 
     Columns: file_id, series_id, modified_at, line_no (from 1), line, ts, value (NULL for
     a missing hour), tier.  ``ts`` is NULL for a line that breaks the format, such as one
     that names no real day."""
-    lines = yearly_files.select(
+    lines = spread_files(yearly_files).select(
         "file_id", "series_id", "modified_at", F.posexplode(F.split("body", "\r?\n")).alias("at", "line")
     ).where(~F.col("line").isin("", HEADER))
     field = lambda i: F.split_part("line", F.lit("\t"), F.lit(i))

@@ -54,6 +54,12 @@ def test_flat_files_line_by_line(spark):
     assert {tuple(r) for r in yearly_text.newest_lines(lines).collect()} == expected
 
 
+def test_files_of_one_block_are_cut_by_several_tasks(spark):
+    rows = [(i, "S", "/a/hx_2020.txt", "2020-03-01 05:00:00\t5\tF", dt.datetime(2021, 1, 1)) for i in range(600)]
+    lines = yearly_text.file_lines(spark.createDataFrame(rows, FILES).coalesce(1))
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1 and lines.count() == 600
+
+
 def test_chart_keeps_ends_and_extremes(spark):
     start = dt.datetime(2024, 1, 1)
     values = [3, 9, 9, -7, -7, 4, 5, 6]
